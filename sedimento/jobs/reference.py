@@ -1,0 +1,64 @@
+"""Jobs over headers, dimensions and the DQ history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sedimento.operators import headers as hdr
+from sedimento.operators import history
+from sedimento.operators.clean import tag_source_file
+from sedimento.plans.silver import AUDIT_COLUMNS
+from sedimento.sources import dimensions
+from sedimento.sources.tables import read_table
+from sedimento.spec import LITERACY
+
+SPEC = LITERACY
+
+
+def sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sheet_headers")
+
+
+def trimmed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hdr.trimmed_headers(sheet_headers(spark, tables_dir))
+
+
+def union_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hdr.union_schema(sheet_headers(spark, tables_dir))
+
+
+def header_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hdr.header_case_conflicts(sheet_headers(spark, tables_dir))
+
+
+def silver_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audit = [(c, "timestamp" if c == "ingested_at" else "string") for c in AUDIT_COLUMNS]
+    return hdr.resolved_schema(sheet_headers(spark, tables_dir), SPEC.integer_columns, SPEC.measures, audit)
+
+
+def tag_source_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed = read_table(spark, tables_dir, "landed_files").select("path")
+    return tag_source_file(landed, "path", "file_name")
+
+
+def states_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.states_flat(read_table(spark, tables_dir, "states"))
+
+
+def municipalities_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.municipalities_flat(
+        read_table(spark, tables_dir, "municipalities"), read_table(spark, tables_dir, "states")
+    )
+
+
+def dq_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "dq_history")
+
+
+def dq_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.latest_status(dq_history(spark, tables_dir))
+
+
+def dq_rule_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rule_trend(dq_history(spark, tables_dir))
