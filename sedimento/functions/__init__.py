@@ -1,6 +1,6 @@
 """Column expressions shared by every step."""
 
-from sedimento.functions.numeric import NUMBER_PATTERN, is_number_text, to_bigint, to_double
+from sedimento.functions.numeric import NUMBER_PATTERN, is_number_text, parse_bigint, parse_double, to_bigint, to_double
 from sedimento.functions.paths import archive_folder, base_name, is_archive, strip_last_suffix, suffix_lower
 from sedimento.functions.text import WHITESPACE, clean_code, utrim
 
@@ -12,6 +12,8 @@ __all__ = [
     "clean_code",
     "is_archive",
     "is_number_text",
+    "parse_bigint",
+    "parse_double",
     "strip_last_suffix",
     "suffix_lower",
     "to_bigint",

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.functions import to_bigint
-from sedimento.operators import dedup, profile, quality, summary
-from sedimento.operators.clean import clean_keys, clean_rows, coerce_integer, coerce_numeric, normalize_text_keys
-from sedimento.sources.tables import read_table
+from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, as_bigint, as_double, code, is_number, trim
+from sedimento.operators import clean, dedup, profile, quality, summary
+from sedimento.sources.tables import read_table, spread
 from sedimento.spec import LITERACY
 
 SPEC = LITERACY
@@ -24,8 +24,8 @@ def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_rows(spark: SparkSession, tables_dir: str, null_text: str | None = None) -> DataFrame:
     """Input rows with cleaned key columns, plus the order columns."""
-    rows = result_rows(spark, tables_dir)
-    return clean_keys(rows.select(*ORDER, *KEYS), SPEC, null_text=null_text)
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS))
+    return clean.clean_keys(rows, SPEC, null_text=null_text)
 
 
 def silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,28 +35,28 @@ def silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:
     """First row per cleaned key with the given cleaned payload columns."""
-    rows = clean_rows(result_rows(spark, tables_dir), SPEC)
-    return dedup.first_per_key(rows, KEYS, ORDER, payload)
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS]))
+    return dedup.first_per_key(clean.clean_rows(rows, SPEC), KEYS, ORDER, payload)
 
 
-def coerce_integer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns)
-    return coerce_integer(rows, SPEC.integer_columns)
+def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns))
+    return clean.coerce_integer(rows, SPEC.integer_columns)
 
 
-def normalize_text_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns)
-    return normalize_text_keys(rows, SPEC.code_columns, SPEC.text_key_columns)
+def normalize_text_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns))
+    return clean.normalize_text_keys(rows, SPEC.code_columns, SPEC.text_key_columns)
 
 
-def coerce_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures)
-    return coerce_numeric(rows, SPEC.measures)
+def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures))
+    return clean.coerce_numeric(rows, SPEC.measures)
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a workbook restates for a year other than its edition year."""
-    rows = result_rows(spark, tables_dir).select("workbook", "row_num", "ANO")
+    rows = spread(result_rows(spark, tables_dir).select("workbook", "row_num", "ANO"))
     edition = F.regexp_extract("workbook", EDITION_PATTERN, 1)
     out = rows.select(
         "workbook",
@@ -74,12 +74,14 @@ def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparseable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.unparseable_values(result_rows(spark, tables_dir), SPEC.integer_columns, SPEC.measures)
+    rows = spread(result_rows(spark, tables_dir).select(*SPEC.integer_columns, *SPEC.measures))
+    return profile.unparseable_values(rows, SPEC.integer_columns, SPEC.measures)
 
 
 def mixed_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = result_rows(spark, tables_dir)
-    return profile.mixed_type_profile(rows, [c for c in rows.columns if c not in ORDER])
+    columns = [c for c in rows.columns if c not in ORDER]
+    return profile.mixed_type_profile(spread(rows.select(*columns)), columns)
 
 
 def key_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +100,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two DQ rule rows of a build over all rows (without publishing)."""
-    from sedimento.operators.clean import run_instant
-
-    return quality.dq_report(keyed_rows(spark, tables_dir), KEYS, SPEC.table_name, run_instant())
+    return quality.dq_report(keyed_rows(spark, tables_dir), KEYS, SPEC.table_name, clean.run_instant())
 
 
 def reference_compatible_dq(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +212,131 @@ def unknown_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     known = read_table(spark, tables_dir, "municipalities").select(F.col("id").cast("string").alias("CO_MUNICIPIO"))
     return codes.join(known, "CO_MUNICIPIO", "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+_K = f"WITH {KEYED} "
+
+COERCE_INTEGER_SQL = (
+    f"SELECT workbook, row_num, {as_bigint('ANO')} AS ANO, {as_bigint('CO_UF')} AS CO_UF FROM result_rows"
+)
+NORMALIZE_TEXT_KEYS_SQL = (
+    f"SELECT workbook, row_num, {code('CO_MUNICIPIO')} AS CO_MUNICIPIO, {trim('NO_TP_REDE')} AS NO_TP_REDE "
+    "FROM result_rows"
+)
+COERCE_NUMERIC_SQL = (
+    "SELECT workbook, row_num, " + ", ".join(f"{as_double(m)} AS {m}" for m in MEASURES) + " FROM result_rows"
+)
+LATE_ROWS_SQL = (
+    "SELECT * FROM (SELECT workbook, row_num, "
+    "CAST(NULLIF(regexp_extract(workbook, 'indicadores_municipais_([0-9]{4})', 1), '') AS BIGINT) AS edition, "
+    f"{as_bigint('ANO')} AS ANO FROM result_rows) "
+    "WHERE ANO IS NOT NULL AND edition IS NOT NULL AND ANO <> edition"
+)
+WORKBOOK_ROW_COUNTS_SQL = (
+    "SELECT workbook, count(*) AS rows, min(row_num) AS first_row, max(row_num) AS last_row "
+    "FROM result_rows GROUP BY workbook"
+)
+UNPARSEABLE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {f(c)} IS NULL) AS BIGINT) AS unparsed FROM result_rows"
+    for c, f in [("ANO", as_bigint), ("CO_UF", as_bigint)] + [(m, as_double) for m in MEASURES]
+)
+_PROFILED = [
+    "ANO", "CO_UF", "SG_UF", "CO_MUNICIPIO", "NO_MUNICIPIO", "NO_TP_REDE", "QT_MATRICULAS",
+    "NU_PROFICIENCIA_MEDIA", *MEASURES[:-1], "PC_AVALIADOS_LP", "QT_ALUNOS_AVALIADOS", "TX_OBSERVACAO",
+]
+MIXED_TYPE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, non_null, numeric, non_null - numeric AS other, "
+    "(numeric > 0 AND non_null > numeric) AS mixed FROM "
+    f"(SELECT count({c}) AS non_null, CAST(count(*) FILTER (WHERE {is_number(c)}) AS BIGINT) AS numeric "
+    "FROM result_rows)"
+    for c in _PROFILED
+)
+KEY_NULL_COUNT_SQL = _K + (
+    "SELECT *, null_ano + null_municipio + null_rede AS null_cells FROM (SELECT "
+    "CAST(count(*) FILTER (WHERE ANO IS NULL) AS BIGINT) AS null_ano, "
+    "CAST(count(*) FILTER (WHERE CO_MUNICIPIO IS NULL) AS BIGINT) AS null_municipio, "
+    "CAST(count(*) FILTER (WHERE NO_TP_REDE IS NULL) AS BIGINT) AS null_rede FROM keyed)"
+)
+_DISTINCT = "(SELECT count(*) FROM (SELECT DISTINCT ANO, CO_MUNICIPIO, NO_TP_REDE FROM keyed))"
+DUPLICATE_KEY_COUNT_SQL = _K + (
+    f"SELECT (SELECT count(*) FROM keyed) - {_DISTINCT} AS duplicates, {_DISTINCT} AS distinct_keys"
+)
+ROW_COUNTS_SQL = _K + (
+    f"SELECT (SELECT count(*) FROM keyed) AS rows_read, {_DISTINCT} AS rows_published, "
+    f"(SELECT count(*) FROM keyed) - {_DISTINCT} AS rows_removed"
+)
+_NAN_CODE = "coalesce(CO_MUNICIPIO, 'nan')"
+_NAN_REDE = "coalesce(NO_TP_REDE, 'nan')"
+REFERENCE_COMPATIBLE_DQ_SQL = (
+    f"WITH keyed AS (SELECT {as_bigint('ANO')} AS ANO, {code(_NAN_CODE)} AS CO_MUNICIPIO, "
+    f"{trim(_NAN_REDE)} AS NO_TP_REDE FROM result_rows), "
+    f"c AS (SELECT (SELECT count(*) FROM keyed) AS n, {_DISTINCT} AS d, "
+    "(SELECT count(*) FROM keyed WHERE ANO IS NULL) AS nulls) "
+    "SELECT 'completude_chaves' AS rule, CASE WHEN nulls = 0 THEN 'PASS' ELSE 'FAIL' END AS status, "
+    "d AS records_checked, nulls AS failures FROM c UNION ALL "
+    "SELECT 'unicidade_chave', CASE WHEN n - d = 0 THEN 'PASS' ELSE 'FAIL' END, d, n - d FROM c"
+)
+_NULLS = "((ANO IS NULL)::BIGINT + (CO_MUNICIPIO IS NULL)::BIGINT + (NO_TP_REDE IS NULL)::BIGINT)"
+DQ_PER_WORKBOOK_SQL = _K + (
+    f"SELECT workbook, count(*) AS rows, CAST(sum({_NULLS}) AS BIGINT) AS null_cells, "
+    "count(*) - count(DISTINCT (ANO, CO_MUNICIPIO, NO_TP_REDE)) AS duplicates FROM keyed GROUP BY workbook"
+)
+DEDUP_KEEP_FIRST_SQL = WITH_SILVER + "SELECT ANO, CO_MUNICIPIO, NO_TP_REDE, workbook, row_num FROM silver"
+DISCARDED_DUPLICATES_SQL = WITH_SILVER + (
+    "SELECT r.workbook, r.row_num, r.ANO, r.CO_MUNICIPIO, r.NO_TP_REDE, s.workbook AS kept_workbook, "
+    "s.row_num AS kept_row_num FROM ranked r JOIN silver s ON r.ANO IS NOT DISTINCT FROM s.ANO "
+    "AND r.CO_MUNICIPIO IS NOT DISTINCT FROM s.CO_MUNICIPIO AND r.NO_TP_REDE IS NOT DISTINCT FROM s.NO_TP_REDE "
+    "WHERE r.rk > 1"
+)
+DUPLICATE_KEY_GROUPS_SQL = WITH_SILVER + (
+    "SELECT g.*, s.workbook AS winner_workbook, s.row_num AS winner_row_num FROM "
+    "(SELECT ANO, CO_MUNICIPIO, NO_TP_REDE, count(*) AS rows, count(DISTINCT workbook) AS workbooks "
+    "FROM keyed GROUP BY ALL HAVING count(*) >= 2) g JOIN silver s ON g.ANO IS NOT DISTINCT FROM s.ANO "
+    "AND g.CO_MUNICIPIO IS NOT DISTINCT FROM s.CO_MUNICIPIO AND g.NO_TP_REDE IS NOT DISTINCT FROM s.NO_TP_REDE"
+)
+NULL_KEY_ROWS_SQL = WITH_SILVER + (
+    f"SELECT ANO, CO_MUNICIPIO, NO_TP_REDE, workbook, row_num, {_NULLS} AS null_keys FROM silver "
+    f"WHERE {_NULLS} > 0"
+)
+DISTINCT_YEARS_SQL = _K + "SELECT count(DISTINCT ANO) AS years FROM keyed"
+DISTINCT_YEARS_WITH_NULL_SQL = _K + "SELECT count(*) AS years FROM (SELECT DISTINCT ANO FROM keyed)"
+ROWS_PER_YEAR_SQL = WITH_SILVER + (
+    "SELECT ANO, count(*) AS qtd FROM silver WHERE ANO IS NOT NULL GROUP BY ANO ORDER BY ANO"
+)
+ROWS_PER_YEAR_WITH_NULL_SQL = WITH_SILVER + (
+    "SELECT ANO, count(*) AS count FROM silver GROUP BY ANO ORDER BY ANO NULLS FIRST"
+)
+ROWS_PER_NETWORK_SQL = WITH_SILVER + "SELECT NO_TP_REDE, count(*) AS rows FROM silver GROUP BY NO_TP_REDE"
+SILVER_SUMMARY_SQL = WITH_SILVER + "SELECT count(*) AS records, count(DISTINCT ANO) AS years FROM silver"
+SILVER_ROWS_PER_WORKBOOK_SQL = WITH_SILVER + (
+    "SELECT workbook AS _source_file, count(*) AS rows FROM silver GROUP BY workbook"
+)
+def _first_rows_sql(payload: list[str]) -> str:
+    """CTE ``silver``: each key's first row with cleaned ``payload`` columns.
+
+    Rows tied on (workbook, row_num) are ordered by their payload, nulls first.
+    """
+    cols = ", ".join(f"{as_double(c)} AS {c}" for c in payload)
+    ties = "".join(f", {c} NULLS FIRST" for c in payload)
+    return (
+        f"WITH m AS (SELECT workbook, row_num, {as_bigint('ANO')} AS ANO, {code('CO_MUNICIPIO')} AS CO_MUNICIPIO, "
+        f"{trim('NO_TP_REDE')} AS NO_TP_REDE, {cols} FROM result_rows), "
+        "ranked AS (SELECT *, row_number() OVER (PARTITION BY ANO, CO_MUNICIPIO, NO_TP_REDE "
+        f"ORDER BY workbook, row_num{ties}) AS rk FROM m), silver AS (SELECT * FROM ranked WHERE rk = 1) "
+    )
+
+
+MEASURE_COMPLETENESS_SQL = _first_rows_sql(MEASURES) + " UNION ALL ".join(
+    f"SELECT '{c}' AS measure, count({c}) AS filled, count(*) - count({c}) AS missing FROM silver"
+    for c in MEASURES
+)
+SILVER_PREVIEW_SQL = _first_rows_sql(["PC_ALUNO_ALFABETIZADO"]) + (
+    "SELECT ANO, CO_MUNICIPIO, NO_TP_REDE, workbook AS _source_file, PC_ALUNO_ALFABETIZADO "
+    "FROM silver ORDER BY ANO NULLS FIRST, CO_MUNICIPIO NULLS FIRST, NO_TP_REDE NULLS FIRST LIMIT 20"
+)
+UNKNOWN_MUNICIPALITIES_SQL = WITH_SILVER + (
+    "SELECT CO_MUNICIPIO, count(*) AS rows FROM silver WHERE CO_MUNICIPIO IS NOT NULL "
+    "AND CO_MUNICIPIO NOT IN (SELECT CAST(id AS VARCHAR) FROM municipalities) GROUP BY CO_MUNICIPIO"
+)

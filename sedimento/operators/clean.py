@@ -14,14 +14,26 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sedimento.functions import base_name, clean_code, to_bigint, to_double, utrim
+from sedimento.functions import base_name, clean_code, utrim
+from sedimento.functions.numeric import parse_bigint, parse_double
 from sedimento.spec import TableSpec
 
 
+def trim_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Trim the given columns in a projection of their own.
+
+    Later projections that use a trimmed value several times read it from
+    here instead of trimming again: the optimizer keeps a projection apart
+    when merging it would repeat a non-trivial expression.
+    """
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: utrim(c) for c in present}) if present else df
+
+
 def coerce_integer(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Convert the given text columns to bigint; unparseable or fractional values become null."""
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: to_bigint(c) for c in present})
+    return trim_columns(df, present).withColumns({c: parse_bigint(c) for c in present})
 
 
 def normalize_text_keys(
@@ -49,7 +61,7 @@ def normalize_text_keys(
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Convert whichever of the given columns exist to double; others are not created."""
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: to_double(c) for c in present})
+    return trim_columns(df, present).withColumns({c: parse_double(c) for c in present})
 
 
 def ensure_columns(df: DataFrame, columns: Iterable[str], dtype: str = "string") -> DataFrame:
@@ -68,10 +80,14 @@ def clean_keys(df: DataFrame, spec: TableSpec, null_text: str | None = None) ->
 
 
 def clean_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """All column coercions of a refined row: integers, text keys and measures."""
-    df = coerce_integer(df, spec.integer_columns)
-    df = normalize_text_keys(df, spec.code_columns, spec.text_key_columns)
-    return coerce_numeric(df, spec.measures)
+    """All column coercions of a refined row: integers, text keys and measures.
+
+    One projection trims every parsed column, the next parses them.
+    """
+    ints = [c for c in spec.integer_columns if c in df.columns]
+    measures = [c for c in spec.measures if c in df.columns]
+    df = normalize_text_keys(trim_columns(df, ints + measures), spec.code_columns, spec.text_key_columns)
+    return df.withColumns({c: parse_bigint(c) for c in ints} | {c: parse_double(c) for c in measures})
 
 
 def tag_source_file(df: DataFrame, path_column: str = "path", name_column: str = "file_name") -> DataFrame:

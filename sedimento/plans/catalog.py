@@ -29,13 +29,36 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The storage location of a catalog table, or None when the table does not exist."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_location(a: str | None, b: str) -> bool:
+    def bare(p: str) -> str:
+        return p.removeprefix("file://").removeprefix("file:").rstrip("/")
+
+    return a is not None and bare(a) == bare(b)
+
+
 def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
-    """Create the six-column DQ history table at ``location`` if it does not exist."""
+    """Make ``table`` the six-column DQ history table stored at ``location``.
+
+    The table is created if absent; a catalog entry pointing elsewhere (for
+    another warehouse) is re-pointed.  Data already at ``location`` is kept,
+    so the history of earlier runs carries on.
+    """
     if "." in table:
         ensure_namespace(spark, table.split(".", 1)[0])
+    if not _same_location(table_location(spark, table), location):
+        spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote(table)} ({DQ_SCHEMA}) USING {fmt} LOCATION '{location}'"
     )
+    spark.catalog.refreshTable(table)
 
 
 def history_instant(spark: SparkSession, table: str, at: dt.datetime) -> dt.datetime:

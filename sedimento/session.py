@@ -56,6 +56,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def ship_code() -> None:
+    """Send this package's executor-side functions by value with each task.
+
+    Steps that run Python on executors (file decoding, downloads, writes) then
+    work whether or not the package is installed on the executors.
+    """
+    import sedimento
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sedimento)
+
+
 def local_path(path: str) -> str:
     """A path usable by Python file IO on executors (a ``file:`` URI without its scheme)."""
     return path.removeprefix("file://").removeprefix("file:")

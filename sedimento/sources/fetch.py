@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedimento.session import ship_code
+
 STATUS_SCHEMA = "name string, path string, bytes bigint, attempts int, status string, error string"
 CHUNK = 1 << 20
 RETRY_HTTP = {408, 429, 500, 502, 503, 504}
@@ -121,6 +123,7 @@ def fetch_sources(
     executors through the file system.  Sources are hash-spread over
     ``parallelism`` tasks (default: the session's default parallelism).
     """
+    ship_code()
     n = parallelism or pending.sparkSession.sparkContext.defaultParallelism
     spread = pending.select("name", "url").repartition(n, F.xxhash64("name"))
     return spread.mapInPandas(_fetcher(bronze_dir, policy, opener), STATUS_SCHEMA)

@@ -12,3 +12,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give per-row work at least one task per core.
+
+    A few large files can scan as fewer partitions than the cluster has cores
+    (a Parquet row group is never split).  Only then are the rows spread
+    round-robin over ``min_partitions`` tasks (default: the session's default
+    parallelism); a scan that is already wide is returned unchanged, so large
+    inputs pay no extra shuffle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
