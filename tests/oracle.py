@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -57,6 +58,7 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ordered: bool =
         a, b = normalised(got), normalised(want)
     if a == b:
         return True, f"{len(a)} rows"
-    extra = [r for r in a if r not in b][:5]
-    missing = [r for r in b if r not in a][:5]
+    ca, cb = Counter(a), Counter(b)
+    extra = list((ca - cb).elements())[:5]
+    missing = list((cb - ca).elements())[:5]
     return False, f"{len(a)} vs {len(b)} rows; only spark: {extra}; only sql: {missing}"
