@@ -158,7 +158,7 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge_silver(
         spark, published, rows.where(~early), headers.where(~early), SPEC, f"{warehouse}/staging/merge-1"
     )
-    merged.dq.write.mode("append").insertInto(catalog.quote(SPEC.dq_table))
+    catalog.append_dq(merged.dq, SPEC.dq_table, spark)
     stored = catalog.read_published(spark, merged.version, merged.schema)
     return stored.select(*SPEC.keys, F.col("_source_file").alias("workbook"), F.col(LINEAGE_COLUMN).alias("row_num"))
 

@@ -71,14 +71,21 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def dq_rows_from_counts(counts: DataFrame, table_name: str | None, at: dt.datetime | None) -> DataFrame:
-    """Turn one row of (rows, distinct_keys, null_cells) into the two rule rows."""
+def dq_rows_from_counts(
+    counts: DataFrame, table_name: str | None, at: dt.datetime | None, records_checked: int | None = None
+) -> DataFrame:
+    """Turn one row of (rows, distinct_keys, null_cells) into the two rule rows.
+
+    ``records_checked`` is the distinct key count unless given (a merge
+    reports the size of the merged table).
+    """
+    checked = F.col("distinct_keys") if records_checked is None else F.lit(records_checked).cast("bigint")
 
     def rule(name: str, failures: Column) -> Column:
         return F.struct(
             F.lit(name).alias("rule"),
             F.when(failures == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
-            F.col("distinct_keys").alias("records_checked"),
+            checked.alias("records_checked"),
             failures.cast("bigint").alias("failures"),
         )
 

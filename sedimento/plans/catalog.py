@@ -63,6 +63,7 @@ def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "
 
 def history_instant(spark: SparkSession, table: str, at: dt.datetime) -> dt.datetime:
     """``at``, moved just past the latest recorded run when the clock is behind the history."""
+    spark.catalog.refreshTable(table)
     latest = spark.table(quote(table)).agg(F.max("run_at")).first()[0]
     if latest is not None:
         if latest.tzinfo is None and at.tzinfo is not None:
@@ -72,9 +73,16 @@ def history_instant(spark: SparkSession, table: str, at: dt.datetime) -> dt.date
     return at
 
 
-def append_dq(report: DataFrame, table: str) -> None:
-    """Append this run's DQ rows; earlier rows are never rewritten."""
+def append_dq(report: DataFrame, table: str, spark: SparkSession | None = None) -> None:
+    """Append this run's DQ rows; earlier rows are never rewritten.
+
+    The table is refreshed in the writing session and in ``spark`` (a
+    streaming micro-batch writes through a session of its own), so later
+    reads list the new files.
+    """
     report.select(*DQ_COLUMNS).write.mode("append").format("parquet").insertInto(quote(table))
+    for session in {id(s): s for s in (report.sparkSession, spark) if s is not None}.values():
+        session.catalog.refreshTable(table)
 
 
 def publish_table(

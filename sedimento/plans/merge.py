@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.operators.dedup import first_per_key
+from sedimento.operators.quality import dq_rows_from_counts
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN, Published, plan_silver
 from sedimento.spec import TableSpec
@@ -68,5 +69,7 @@ def merge_silver(
         .parquet(published.version)
     )
     catalog.register_table(spark, spec.table_name, published.version, merged.schema, [part])
-    dq = build.dq_report()
+    # Row count of the merged table, from Parquet footers.
+    total = spark.read.schema(merged.schema).parquet(published.version).count()
+    dq = dq_rows_from_counts(build.dq_counts(), spec.table_name, build.at, records_checked=total)
     return Published(published.version, merged.schema, dq)

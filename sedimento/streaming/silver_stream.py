@@ -73,9 +73,11 @@ def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, war
             published = merge_silver(
                 spark, current, batch, batch_headers, spec, f"{warehouse}/staging/batch-{batch_id}", at=at
             )
+            spark.catalog.refreshTable(spec.dq_table)
             already = spark.table(catalog.quote(spec.dq_table)).where(F.col("run_at") == F.lit(at)).limit(1).count()
             if not already:
-                catalog.append_dq(published.dq, spec.dq_table)
+                catalog.append_dq(published.dq, spec.dq_table, spark)
+        spark.catalog.refreshTable(spec.table_name)
         s.update(version=published.version, schema=published.schema.json(), done=batch_id)
         s.pop("pending", None)
         state.save(s)
