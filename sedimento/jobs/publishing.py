@@ -40,11 +40,6 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "result_rows"), read_table(spark, tables_dir, "sheet_headers")
 
 
-def _silver_columns(spark: SparkSession, tables_dir: str) -> list[str]:
-    rows, headers = _inputs(spark, tables_dir)
-    return plan_silver(rows, headers, SPEC).table().columns
-
-
 def build_and_publish(
     spark: SparkSession, rows: DataFrame, headers: DataFrame, warehouse: str, lineage: bool = False
 ) -> Published:
@@ -54,7 +49,9 @@ def build_and_publish(
     """
     check_inputs(rows.select("workbook").distinct(), headers.select("workbook").distinct())
     build = plan_silver(rows, headers, SPEC, lineage=lineage)
-    return publish(spark, build, warehouse)
+    published = publish(spark, build, warehouse)
+    published.columns = build.table().columns
+    return published
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +59,7 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, headers = _inputs(spark, tables_dir)
     warehouse = run_folder(spark, "bronze_to_silver")
     published = build_and_publish(spark, rows, headers, warehouse)
-    columns = plan_silver(rows, headers, SPEC).table().columns
-    return read_silver(spark, published, SPEC, columns)
+    return read_silver(spark, published, SPEC, published.columns)
 
 
 def silver_dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
