@@ -1,4 +1,4 @@
-"""Jobs over headers, dimensions and the DQ history."""
+"""Jobs over workbook headers, the state and municipality dimensions, landed file names and the DQ history."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def dq_rule_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.rule_trend(dq_history(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the input tables as views); tests compare the job with it.
 _NAMED = f"named AS (SELECT workbook, col_num, {trim('header')} AS name FROM sheet_headers WHERE coalesce({trim('header')}, '') <> '')"
 
 TRIMMED_HEADERS_SQL = (

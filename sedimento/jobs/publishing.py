@@ -168,7 +168,7 @@ def discarded_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(discarded.schema).parquet(version)
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the input tables as views); tests compare the job with it.
 PUBLISHED_YEAR_COUNTS_SQL = WITH_SILVER + "SELECT ANO, count(*) AS rows FROM silver GROUP BY ANO"
 SILVER_OVERWRITE_SHRINK_SQL = (
     WITH_SILVER.replace("FROM result_rows", f"FROM result_rows WHERE workbook < '{SHRINK_BEFORE}'")

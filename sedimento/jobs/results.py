@@ -214,7 +214,7 @@ def unknown_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.join(known, "CO_MUNICIPIO", "left_anti")
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the input tables as views); tests compare the job with it.
 _K = f"WITH {KEYED} "
 
 COERCE_INTEGER_SQL = (

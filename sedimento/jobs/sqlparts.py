@@ -1,4 +1,4 @@
-"""Cleaning rules written as DuckDB SQL, for the reference queries that test the jobs.
+"""Cleaning rules written as DuckDB SQL, for the statements that tests compare the jobs with.
 
 The expressions restate the rules of ``sedimento.functions`` independently:
 trimming of the 29 Unicode whitespace characters, strict number parsing,
