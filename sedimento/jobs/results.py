@@ -24,7 +24,7 @@ def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_rows(spark: SparkSession, tables_dir: str, null_text: str | None = None) -> DataFrame:
     """Input rows with cleaned key columns, plus the order columns."""
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS))
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS), ORDER)
     return clean.clean_keys(rows, SPEC, null_text=null_text)
 
 
@@ -35,28 +35,28 @@ def silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:
     """First row per cleaned key with the given cleaned payload columns."""
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS]))
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS]), ORDER)
     return dedup.first_per_key(clean.clean_rows(rows, SPEC), KEYS, ORDER, payload)
 
 
 def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns))
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns), ORDER)
     return clean.coerce_integer(rows, SPEC.integer_columns)
 
 
 def normalize_text_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns))
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns), ORDER)
     return clean.normalize_text_keys(rows, SPEC.code_columns, SPEC.text_key_columns)
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures))
+    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures), ORDER)
     return clean.coerce_numeric(rows, SPEC.measures)
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a workbook restates for a year other than its edition year."""
-    rows = spread(result_rows(spark, tables_dir).select("workbook", "row_num", "ANO"))
+    rows = spread(result_rows(spark, tables_dir).select("workbook", "row_num", "ANO"), ORDER)
     edition = F.regexp_extract("workbook", EDITION_PATTERN, 1)
     out = rows.select(
         "workbook",

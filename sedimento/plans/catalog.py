@@ -100,6 +100,8 @@ def publish_table(
     spark = df.sparkSession
     version = f"{table_root.rstrip('/')}/v-{run_id or uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "delta":
+        writer = writer.option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)

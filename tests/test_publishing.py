@@ -85,3 +85,33 @@ def test_stream_equals_batch_and_survives_restart(spark, sf01, scratch):
     assert ok, msg
     batches = len(glob.glob(os.path.join(checkpoint, "commits", "*")))
     assert spark.table(catalog.quote(LITERACY.dq_table)).count() == 2 * batches
+
+
+def test_silver_from_workbook_files(spark, scratch):
+    import pytest
+
+    from sedimento.plans.silver import MissingInputsError
+    from sedimento.plans.workbooks import silver_from_workbooks
+    from tests.test_dedup_quality import GOLDEN, GOLDEN_HEADERS
+    from tests.xlsx_files import write_xlsx
+
+    bronze = os.path.join(scratch, "bronze")
+    os.makedirs(bronze)
+    cols = ["ANO", "CO_UF", "CO_MUNICIPIO", "NO_TP_REDE", "PC_ALUNO_ALFABETIZADO", "META_FINAL_2030", "EXTRA",
+            "PC_AVALIADOS_LP"]
+    for wb, heads in GOLDEN_HEADERS.items():
+        sheet = {1: {1: "Resultados"}, 2: {i + 1: h for i, h in enumerate(heads)}}
+        for rec in GOLDEN:
+            if rec[0] != wb:
+                continue
+            values = dict(zip(cols, rec[2:]))
+            sheet[rec[1]] = {i + 1: values[h.strip()] for i, h in enumerate(heads) if values.get(h.strip()) is not None}
+        write_xlsx(os.path.join(bronze, wb), sheet)
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    published = silver_from_workbooks(spark, bronze, sorted(GOLDEN_HEADERS), LITERACY, f"{scratch}/wh", at=at)
+    silver = catalog.read_published(spark, published.version, published.schema)
+    assert silver.count() == 6
+    dq = {r["rule"]: (r["status"], r["records_checked"], r["failures"]) for r in published.dq.collect()}
+    assert dq == {"completude_chaves": ("FAIL", 6, 7), "unicidade_chave": ("FAIL", 6, 3)}
+    with pytest.raises(MissingInputsError):
+        silver_from_workbooks(spark, bronze, ["r_2023.xlsx", "r_2026.xlsx"], LITERACY, f"{scratch}/wh2")
