@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.session import local_path, ship_code
@@ -44,6 +45,57 @@ def remove_leftovers(actions: DataFrame, bronze_dir: str) -> int:
     return 0
 
 
+def partial_downloads(manifest: DataFrame, bronze_dir: str) -> DataFrame:
+    """``(name, leftover)``: whether ``.<name>.part`` exists in ``bronze_dir``, tested on executors.
+
+    Folder listings skip names starting with '.', so partial downloads are
+    looked up by name instead.
+    """
+    ship_code()
+    root = local_path(bronze_dir).rstrip("/")
+
+    def check(batches):
+        for pdf in batches:
+            yield pd.DataFrame({
+                "name": pdf["name"],
+                "leftover": [os.path.isfile(os.path.join(root, f".{n}{landing.PART_SUFFIX}")) for n in pdf["name"]],
+            })
+
+    return manifest.select("name").distinct().mapInPandas(check, "name string, leftover boolean")
+
+
+def land_folder(
+    spark: SparkSession,
+    manifest: DataFrame,
+    bronze_dir: str,
+    policy: fetch.FetchPolicy = fetch.FetchPolicy(),
+) -> LandingResult:
+    """Land every manifest source in the real folder ``bronze_dir``; safe to rerun.
+
+    1. List the folder and decide per source (fetch, extract or skip).
+    2. Remove leftover partial downloads of sources to fetch, then fetch them
+       on executors; the status rows are checkpointed so that each download
+       runs once.
+    3. List the folder again and expand every archive whose folder holds no
+       file yet, including archives fetched in step 2.
+    """
+    listing = landing.list_folder(spark, bronze_dir)
+    planned = landing.resume_actions(manifest, listing).drop("leftover")
+    actions = planned.join(partial_downloads(manifest, bronze_dir), "name", "left").checkpoint()
+    remove_leftovers(actions, bronze_dir)
+    pending = manifest.select("name", "url").dropDuplicates(["name"]).join(
+        actions.where(F.col("action") == "fetch").select("name"), "name", "left_semi"
+    )
+    fetched = fetch.fetch_sources(pending, local_path(bronze_dir), policy).checkpoint()
+    relisted = landing.list_folder(spark, bronze_dir)
+    todo = landing.pending_archives(relisted)
+    names = [r["path"][len(landing.BRONZE):] for r in todo.collect()]
+    members = archives.read_zip_members(spark, bronze_dir, names=names)
+    parent = os.path.dirname(local_path(bronze_dir).rstrip("/"))
+    expanded = archives.write_members(members, parent, skip_existing=True).checkpoint()
+    return LandingResult(actions, fetched, expanded)
+
+
 def land(
     manifest: DataFrame,
     listing: DataFrame,

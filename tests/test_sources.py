@@ -119,3 +119,35 @@ def test_download_retries_transient_errors_and_rejects_short_bodies(scratch):
         fetch.download("http://h/y", os.path.join(scratch, "y.bin"), fetch.FetchPolicy(retries=0, backoff=0),
                        _Flaky(0, b"ab", length=5))
     assert sorted(os.listdir(scratch)) == ["x.bin"]
+
+
+def test_land_folder_fetches_expands_and_reruns_as_no_op(spark, scratch):
+    from sedimento.plans.landing import land_folder
+
+    src = os.path.join(scratch, "src")
+    bronze = os.path.join(scratch, "bronze")
+    os.makedirs(src)
+    os.makedirs(bronze)
+    with open(os.path.join(src, "a.json"), "wb") as fh:
+        fh.write(b"[]")
+    make_zip(os.path.join(src, "b 1.ZIP"), [("D/", b""), ("D/x.csv", b"1;2\n"), ("../evil", b"!")])
+    with open(os.path.join(bronze, "c.xlsx"), "wb") as fh:
+        fh.write(b"landed before")
+    # A partial download left by an interrupted run.
+    with open(os.path.join(bronze, ".a.json.part"), "wb") as fh:
+        fh.write(b"[")
+    manifest = landing.manifest_frame(spark, [
+        ("a.json", f"file://{src}/a.json"), ("b 1.ZIP", f"file://{src}/b%201.ZIP"), ("b 1.ZIP", f"file://{src}/b%201.ZIP"),
+        ("c.xlsx", "file:///nowhere/c.xlsx"),
+    ])
+    policy = fetch.FetchPolicy(retries=0, backoff=0)
+    first = land_folder(spark, manifest, bronze, policy)
+    actions = {r["name"]: (r["action"], r["leftover"]) for r in first.actions.collect()}
+    assert actions == {"a.json": ("fetch", True), "b 1.ZIP": ("fetch", False), "c.xlsx": ("skip", False)}
+    assert {r["name"]: r["status"] for r in first.fetched.collect()} == {"a.json": "landed", "b 1.ZIP": "landed"}
+    assert [r["dest_path"] for r in first.expanded.collect()] == ["bronze/b 1/D/x.csv"]
+    assert not os.path.exists(os.path.join(bronze, ".a.json.part"))
+    assert not os.path.exists(os.path.join(scratch, "evil"))
+    second = land_folder(spark, manifest, bronze, policy)
+    assert {r["action"] for r in second.actions.collect()} == {"skip"}
+    assert second.fetched.count() == 0 and second.expanded.count() == 0
