@@ -136,7 +136,7 @@ def test_land_folder_fetches_expands_and_reruns_as_no_op(spark, scratch):
     # A partial download left by an interrupted run.
     with open(os.path.join(bronze, ".a.json.part"), "wb") as fh:
         fh.write(b"[")
-    manifest = landing.manifest_frame(spark, [
+    manifest = landing.source_manifest(spark, [
         ("a.json", f"file://{src}/a.json"), ("b 1.ZIP", f"file://{src}/b%201.ZIP"), ("b 1.ZIP", f"file://{src}/b%201.ZIP"),
         ("c.xlsx", "file:///nowhere/c.xlsx"),
     ])
