@@ -69,7 +69,7 @@ def dq_rule_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 _NAMED = f"named AS (SELECT workbook, col_num, {trim('header')} AS name FROM sheet_headers WHERE coalesce({trim('header')}, '') <> '')"
 
 TRIMMED_HEADERS_SQL = (
-    f"WITH c AS (SELECT DISTINCT workbook, col_num, header FROM sheet_headers), "
+    f"WITH c AS (SELECT workbook, col_num, min(header) AS header FROM sheet_headers GROUP BY workbook, col_num), "
     f"b AS (SELECT workbook, col_num, CASE WHEN coalesce({trim('header')}, '') = '' "
     "THEN 'Unnamed: ' || CAST(col_num - 1 AS VARCHAR) ELSE " + trim("header") + " END AS base FROM c), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY workbook, base ORDER BY col_num) - 1 AS seq FROM b) "

@@ -17,8 +17,12 @@ from sedimento.functions import utrim
 
 def trimmed_headers(headers: DataFrame, file_column: str = "workbook") -> DataFrame:
     """One row per (workbook, col_num): the trimmed name, blank names as ``Unnamed: k``,
-    and repeated names within a workbook numbered ``.1``, ``.2`` in column order."""
-    cells = headers.select(file_column, "col_num", "header").distinct()
+    and repeated names within a workbook numbered ``.1``, ``.2`` in column order.
+
+    A position listed with different header texts (a cell re-landed damaged)
+    takes its smallest non-null text, so a real name beats a blank copy.
+    """
+    cells = headers.groupBy(file_column, "col_num").agg(F.min("header").alias("header"))
     name = utrim("header")
     base = F.when(name.isNull() | (name == ""), F.concat(F.lit("Unnamed: "), (F.col("col_num") - 1).cast("string")))
     named = cells.withColumn("_base", base.otherwise(name))
