@@ -5,7 +5,8 @@ row.  The winner of each key is found with a grouped ``min`` over a struct
 that starts with the ordering columns.  Unlike a window ranked per key, a
 grouped minimum is combined map-side before the shuffle, so a key that holds
 a large share of all rows reaches the reducer as one partial row per map
-task instead of as one oversized window partition.  Null key values group
+task instead of as one oversized window partition.  Where rows must meet
+their key's winner, hot keys are salted.  Null key values group
 together (null equals null), as the key uniqueness rule requires.
 """
 
@@ -13,16 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from sedimento.operators.joins import join_per_key
 
 
 def first_per_key(
@@ -61,26 +56,23 @@ def discarded_rows(
 
     Identical copies of a row collapse into one group with a multiplicity;
     the winning group keeps one copy and lists the rest, every other group
-    lists all of its copies.  The join back to the winners is on the key, so
-    a hot key forms one skewed join partition that adaptive execution splits.
+    lists all of its copies.  Groups meet their key's winner in a join that
+    salts hot keys (``joins.join_per_key``), so a key holding a large share
+    of the rows is split over many tasks.
     """
     groups = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = first_per_key(groups, keys, order).select(
-        *keys, *[F.col(c).alias(f"kept_{c}") for c in order]
-    )
-    joined = groups.alias("g").join(
-        winners.alias("w"), _null_safe_on(groups.alias("g"), winners.alias("w"), keys), "inner"
-    )
+    firsts = first_per_key(groups, keys, order, count_column="_groups")
+    # The winners are read three times (total weight, hot keys, join): computed once and
+    # kept in the shared checkpoint folder.
+    winners = firsts.select(*keys, *[F.col(c).alias(f"kept_{c}") for c in order], "_groups").checkpoint()
+    joined = join_per_key(groups, winners, keys, "_groups", order)
     is_winner = None
     for c in order:
-        t = F.col(f"g.{c}") == F.col(f"w.kept_{c}")
+        t = F.col(c) == F.col(f"kept_{c}")
         is_winner = t if is_winner is None else is_winner & t
     lost = F.when(is_winner, F.col("_copies") - 1).otherwise(F.col("_copies"))
     out = joined.select(
-        *[F.col(f"g.{c}").alias(c) for c in order],
-        *[F.col(f"g.{k}").alias(k) for k in keys],
-        *[F.col(f"w.kept_{c}").alias(f"kept_{c}") for c in order],
-        lost.alias("_lost"),
+        *order, *keys, *[f"kept_{c}" for c in order], lost.alias("_lost")
     ).where(F.col("_lost") > 0)
     # Re-expand the multiplicity so that each discarded copy is one row.
     return out.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_lost")))).drop("_i", "_lost")

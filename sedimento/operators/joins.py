@@ -1,8 +1,11 @@
-"""Join helpers."""
+"""Join helpers: broadcasting behind a size check, and salting hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +18,53 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def _on(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    for k in extra:
+        cond = cond & (left[k] == right[k])
+    return cond
+
+
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    spread_by: Sequence[str],
+    buckets: int | None = None,
+    hot_fraction: float = 1e-4,
+) -> DataFrame:
+    """Attach to each row of ``rows`` the one row of ``per_key`` with its key (null equal to null).
+
+    ``per_key`` carries ``weight``, the number of ``rows`` rows of each key.
+    A key heavier than ``hot_fraction`` of all rows is hot: its rows are
+    spread over ``buckets`` salts (hashed on ``spread_by``) and its
+    ``per_key`` row is copied to every salt, so no join task receives a whole
+    hot key.  At most ``1 / hot_fraction`` keys can be hot, which bounds the
+    broadcast list of hot keys.  Other keys join unsalted.
+    """
+    spark = rows.sparkSession
+    buckets = buckets or spark.sparkContext.defaultParallelism
+    total = per_key.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    threshold = max(1, math.floor(total * hot_fraction))
+    hot = per_key.where(F.col(weight) > threshold).select(*keys).withColumn("_hot", F.lit(True))
+    hot = F.broadcast(hot)
+
+    marked_rows = rows.join(hot, _on(rows, hot, keys), "left").select(rows["*"], hot["_hot"])
+    salted_rows = marked_rows.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+    marked_keys = per_key.join(hot, _on(per_key, hot, keys), "left").select(per_key["*"], hot["_hot"])
+    salted_keys = marked_keys.withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    r, k = salted_rows.alias("_r"), salted_keys.alias("_k")
+    joined = r.join(k, _on(r, k, keys, ["_salt"]), "inner")
+    right_cols = [c for c in per_key.columns if c not in keys]
+    return joined.select(*[F.col(f"_r.{c}") for c in rows.columns], *[F.col(f"_k.{c}") for c in right_cols])
