@@ -20,13 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> Column:
+def _on(left: str, right: str, keys: Sequence[str], extra: Sequence[str] = ()) -> Column:
+    """Null-safe equality of ``keys`` (and plain equality of ``extra``) between two aliases."""
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
         cond = c if cond is None else cond & c
     for k in extra:
-        cond = cond & (left[k] == right[k])
+        cond = cond & (F.col(f"{left}.{k}") == F.col(f"{right}.{k}"))
     return cond
 
 
@@ -52,19 +53,18 @@ def join_per_key(
     buckets = buckets or spark.sparkContext.defaultParallelism
     total = per_key.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
     threshold = max(1, math.floor(total * hot_fraction))
-    hot = per_key.where(F.col(weight) > threshold).select(*keys).withColumn("_hot", F.lit(True))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(per_key.where(F.col(weight) > threshold).select(*keys).withColumn("_hot", F.lit(True)))
 
-    marked_rows = rows.join(hot, _on(rows, hot, keys), "left").select(rows["*"], hot["_hot"])
-    salted_rows = marked_rows.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(buckets))).otherwise(F.lit(0))
-    ).drop("_hot")
-    marked_keys = per_key.join(hot, _on(per_key, hot, keys), "left").select(per_key["*"], hot["_hot"])
-    salted_keys = marked_keys.withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    r, k = salted_rows.alias("_r"), salted_keys.alias("_k")
-    joined = r.join(k, _on(r, k, keys, ["_salt"]), "inner")
+    r = rows.alias("_r").join(hot.alias("_h"), _on("_r", "_h", keys), "left")
+    salted_rows = r.select(
+        *[F.col(f"_r.{c}").alias(c) for c in rows.columns],
+        F.when(F.col("_h._hot"), F.pmod(F.xxhash64(*[F.col(f"_r.{c}") for c in spread_by]), F.lit(buckets)))
+        .otherwise(F.lit(0))
+        .alias("_salt"),
+    )
+    k = per_key.alias("_p").join(hot.alias("_h"), _on("_p", "_h", keys), "left")
+    copies = F.when(F.col("_h._hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = k.select(*[F.col(f"_p.{c}").alias(c) for c in per_key.columns], F.explode(copies).alias("_salt"))
+    joined = salted_rows.alias("_a").join(salted_keys.alias("_b"), _on("_a", "_b", keys, ["_salt"]), "inner")
     right_cols = [c for c in per_key.columns if c not in keys]
-    return joined.select(*[F.col(f"_r.{c}") for c in rows.columns], *[F.col(f"_k.{c}") for c in right_cols])
+    return joined.select(*[F.col(f"_a.{c}") for c in rows.columns], *[F.col(f"_b.{c}") for c in right_cols])

@@ -12,7 +12,8 @@ def test_salted_join_equals_plain_join(spark):
     ).repartition(7)
     per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("i").alias("top"))
     got = join_per_key(rows, per_key, ["k"], "n", ["i"], buckets=5, hot_fraction=0.01)
-    plain = rows.join(per_key, rows["k"].eqNullSafe(per_key["k"])).select(rows["k"], "i", "n", "top")
+    a, b = rows.alias("a"), per_key.alias("b")
+    plain = a.join(b, F.col("a.k").eqNullSafe(F.col("b.k"))).select("a.k", "a.i", "b.n", "b.top")
     assert got.columns == ["k", "i", "n", "top"]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
