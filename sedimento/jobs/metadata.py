@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sedimento.jobs.sqlparts import MEASURES, trim
+from sedimento.operators import clean, history
 from sedimento.operators import headers as hdr
-from sedimento.operators import history
-from sedimento.operators import clean
 from sedimento.plans.silver import AUDIT_COLUMNS
 from sedimento.sources import dimensions
 from sedimento.sources.tables import read_table

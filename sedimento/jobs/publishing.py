@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sedimento.jobs import results
 from sedimento.jobs.sqlparts import WITH_SILVER
 from sedimento.operators import dedup, history
-from sedimento.operators.clean import run_instant
 from sedimento.operators.quality import DQ_COLUMNS
 from sedimento.plans import catalog
 from sedimento.plans.merge import merge_silver
