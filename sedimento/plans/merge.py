@@ -42,7 +42,8 @@ def merge_silver(
 ) -> Published:
     """Upsert ``new_rows`` into the published lineage table; returns the updated table."""
     build = plan_silver(new_rows, new_headers, spec, at=at, lineage=True)
-    incoming = build.table()
+    # The new rows' DQ counts are observed while the staging write runs.
+    incoming = build.table(observed=True)
     stored = catalog.read_published(spark, published.version, published.schema)
 
     # Union schema: stored columns first, then any new ones, partition column last.
@@ -54,7 +55,8 @@ def merge_silver(
 
     years = incoming.select(part).distinct()
     touched = stored.join(years, stored[part].eqNullSafe(years[part]), "left_semi")
-    candidates = _aligned(touched, cols).unionByName(_aligned(incoming, cols))
+    # Incoming rows first: the write then runs in their session, where the observation listens.
+    candidates = _aligned(incoming, cols).unionByName(_aligned(touched, cols))
     order = ["_source_file", LINEAGE_COLUMN]
     payload = [c for c, _ in cols if c not in spec.keys and c not in order]
     merged = first_per_key(candidates, spec.keys, order, payload)
@@ -71,5 +73,13 @@ def merge_silver(
     catalog.register_table(spark, spec.table_name, published.version, merged.schema, [part])
     # Row count of the merged table, from Parquet footers.
     total = spark.read.schema(merged.schema).parquet(published.version).count()
-    dq = dq_rows_from_counts(build.dq_counts(), spec.table_name, build.at, records_checked=total)
+    if merged.sparkSession is incoming.sparkSession:
+        m = build.observation.get
+        counts = spark.createDataFrame(
+            [(int(m["rows"]), int(m["distinct_keys"]), int(m["null_cells"]))],
+            "rows bigint, distinct_keys bigint, null_cells bigint",
+        )
+    else:
+        counts = build.dq_counts()
+    dq = dq_rows_from_counts(counts, spec.table_name, build.at, records_checked=total)
     return Published(published.version, merged.schema, dq)
