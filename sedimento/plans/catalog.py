@@ -92,14 +92,17 @@ def publish_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     run_id: str | None = None,
+    max_records_per_file: int = 5_000_000,
 ) -> str:
     """Write ``df`` to a new version folder under ``table_root`` and point ``table`` at it.
 
-    The table's data and schema are both replaced.  Returns the version folder.
+    The table's data and schema are both replaced.  Files hold at most
+    ``max_records_per_file`` rows, so a large partition is split into
+    several files.  Returns the version folder.
     """
     spark = df.sparkSession
     version = f"{table_root.rstrip('/')}/v-{run_id or uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", max_records_per_file)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
