@@ -73,6 +73,13 @@ def history_instant(spark: SparkSession, table: str, at: dt.datetime) -> dt.date
     return at
 
 
+def has_run(spark: SparkSession, table: str, table_name: str, at: dt.datetime) -> bool:
+    """Whether the DQ table already holds rows of ``table_name`` recorded at ``at``."""
+    spark.catalog.refreshTable(table)
+    rows = spark.table(quote(table)).where((F.col("table_name") == table_name) & (F.col("run_at") == F.lit(at)))
+    return rows.limit(1).count() > 0
+
+
 def append_dq(report: DataFrame, table: str, spark: SparkSession | None = None) -> None:
     """Append this run's DQ rows; earlier rows are never rewritten.
 

@@ -19,7 +19,6 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -67,15 +66,13 @@ def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, war
         batch_headers = headers.join(batch.select("workbook").distinct(), "workbook", "left_semi")
         if "version" not in s:
             build = plan_silver(batch, batch_headers, spec, at=at, lineage=True)
-            published = publish(spark, build, warehouse)
+            published = publish(spark, build, warehouse, run_id="stream", replay_safe=True)
         else:
             current = Published(s["version"], StructType.fromJson(json.loads(s["schema"])), None)
             published = merge_silver(
                 spark, current, batch, batch_headers, spec, f"{warehouse}/staging/batch-{batch_id}", at=at
             )
-            spark.catalog.refreshTable(spec.dq_table)
-            already = spark.table(catalog.quote(spec.dq_table)).where(F.col("run_at") == F.lit(at)).limit(1).count()
-            if not already:
+            if not catalog.has_run(spark, spec.dq_table, spec.table_name, at):
                 catalog.append_dq(published.dq, spec.dq_table, spark)
         spark.catalog.refreshTable(spec.table_name)
         s.update(version=published.version, schema=published.schema.json(), done=batch_id)

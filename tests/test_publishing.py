@@ -115,3 +115,46 @@ def test_silver_from_workbook_files(spark, scratch):
     assert dq == {"completude_chaves": ("FAIL", 6, 7), "unicidade_chave": ("FAIL", 6, 3)}
     with pytest.raises(MissingInputsError):
         silver_from_workbooks(spark, bronze, ["r_2023.xlsx", "r_2026.xlsx"], LITERACY, f"{scratch}/wh2")
+
+
+def test_stream_resumes_after_a_failed_batch(spark, sf001, scratch, monkeypatch):
+    import pytest
+
+    from pyspark.sql.types import StructType
+    import json
+
+    import sedimento.streaming.silver_stream as stream_module
+
+    rows = spark.read.parquet(f"{sf001}/result_rows.parquet")
+    heads = spark.read.parquet(f"{sf001}/sheet_headers.parquet")
+    landing = f"{scratch}/landing"
+    parts = rows.withColumn("_p", F.pmod(F.xxhash64("row_num"), F.lit(3)))
+    for i in (1, 0, 2):
+        parts.where(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").parquet(landing)
+    checkpoint, warehouse = f"{scratch}/ckpt", f"{scratch}/wh"
+    real_append = stream_module.catalog.append_dq
+    calls = {"n": 0}
+
+    def append_then_fail(report, table, session=None):
+        calls["n"] += 1
+        real_append(report, table, session)
+        if calls["n"] == 1:
+            raise RuntimeError("stop after the DQ append (made up for the test)")
+
+    def run():
+        source = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        silver_stream.start_silver_stream(spark, source, heads, LITERACY, warehouse, checkpoint).awaitTermination()
+
+    monkeypatch.setattr(stream_module.catalog, "append_dq", append_then_fail)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(stream_module.catalog, "append_dq", real_append)
+    run()
+    state = silver_stream.stream_state(checkpoint)
+    stored = catalog.read_published(spark, state["version"], StructType.fromJson(json.loads(state["schema"])))
+    got = stored.select(*LITERACY.keys, F.col("_source_file").alias("workbook"), F.col("_row_num").alias("row_num"))
+    ok, msg = compare(got, duckdb_over(sf001), DEDUP_KEEP_FIRST_SQL)
+    assert ok, msg
+    spark.catalog.refreshTable(LITERACY.dq_table)
+    dq = spark.table(catalog.quote(LITERACY.dq_table))
+    assert dq.count() == 6 and dq.select("run_at").distinct().count() == 3
