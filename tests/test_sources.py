@@ -151,3 +151,20 @@ def test_land_folder_fetches_expands_and_reruns_as_no_op(spark, scratch):
     second = land_folder(spark, manifest, bronze, policy)
     assert {r["action"] for r in second.actions.collect()} == {"skip"}
     assert second.fetched.count() == 0 and second.expanded.count() == 0
+
+
+def test_xlsx_dates_read_as_iso_text(spark, scratch):
+    folder = os.path.join(scratch, "dates")
+    os.makedirs(folder)
+    styles = (
+        '<numFmts count="2"><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>'
+        '<numFmt numFmtId="165" formatCode="&quot;d&quot;0.00"/></numFmts>'
+        '<cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    write_xlsx(os.path.join(folder, "d.xlsx"), {
+        1: {1: "T"},
+        2: {1: "DATA", 2: "HORA", 3: "VALOR", 4: "PLAIN"},
+        3: {1: ("num", 45292, 1), 2: ("num", 45292.5, 2), 3: ("num", 12.5, 3), 4: ("num", 2023, 0)},
+    }, styles)
+    got = [tuple(r) for r in xlsx.scan_workbooks(spark, folder).drop("workbook", "row_num").collect()]
+    assert got == [("2024-01-01", "2024-01-01 12:00:00", "12.5", "2023")]

@@ -17,9 +17,10 @@ def _letters(col: int) -> str:
     return s
 
 
-def write_xlsx(path: str, rows: dict[int, dict[int, object]]) -> None:
+def write_xlsx(path: str, rows: dict[int, dict[int, object]], styles: str | None = None) -> None:
     """``rows`` maps sheet row -> {column: value}; str values alternate shared/inline strings,
-    a ("rich", [parts]) value is a rich-text inline string."""
+    a ("rich", [parts]) value is a rich-text inline string and a ("num", value, style) value
+    is a number with cell format ``style`` from ``styles`` (the styles.xml body)."""
     shared: list[str] = []
     body = []
     for r in sorted(rows):
@@ -31,6 +32,8 @@ def write_xlsx(path: str, rows: dict[int, dict[int, object]]) -> None:
                 cells.append(f'<c r="{ref}" t="b"><v>{int(v)}</v></c>')
             elif isinstance(v, (int, float)):
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            elif isinstance(v, tuple) and v[0] == "num":
+                cells.append(f'<c r="{ref}" s="{v[2]}"><v>{v[1]}</v></c>')
             elif isinstance(v, tuple):
                 runs = "".join(f'<r><t xml:space="preserve">{escape(p)}</t></r>' for p in v[1])
                 cells.append(f'<c r="{ref}" t="inlineStr"><is>{runs}</is></c>')
@@ -58,3 +61,5 @@ def write_xlsx(path: str, rows: dict[int, dict[int, object]]) -> None:
         zf.writestr("xl/worksheets/dados.xml", sheet)
         zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{NS}"><sheetData/></worksheet>')
         zf.writestr("xl/sharedStrings.xml", f'<?xml version="1.0"?><sst xmlns="{NS}">{sst}</sst>')
+        if styles is not None:
+            zf.writestr("xl/styles.xml", f'<?xml version="1.0"?><styleSheet xmlns="{NS}">{styles}</styleSheet>')
