@@ -158,3 +158,53 @@ def test_stream_resumes_after_a_failed_batch(spark, sf001, scratch, monkeypatch)
     spark.catalog.refreshTable(LITERACY.dq_table)
     dq = spark.table(catalog.quote(LITERACY.dq_table))
     assert dq.count() == 6 and dq.select("run_at").distinct().count() == 3
+
+
+def test_rerun_after_a_stop_between_publish_and_dq(spark, scratch, monkeypatch):
+    import pytest
+
+    import sedimento.plans.silver as silver_module
+
+    rows, heads = golden(spark)
+    real_append = silver_module.catalog.append_dq
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the DQ append (made up for the test)")
+
+    monkeypatch.setattr(silver_module.catalog, "append_dq", stop)
+    with pytest.raises(RuntimeError):
+        publish(spark, plan_silver(rows, heads, LITERACY), scratch)
+    assert spark.table(catalog.quote(LITERACY.table_name)).count() == 6
+    assert spark.table(catalog.quote(LITERACY.dq_table)).count() == 0
+    monkeypatch.setattr(silver_module.catalog, "append_dq", real_append)
+    publish(spark, plan_silver(rows, heads, LITERACY), scratch)
+    assert spark.table(catalog.quote(LITERACY.table_name)).count() == 6
+    assert spark.table(catalog.quote(LITERACY.dq_table)).count() == 2
+
+
+def test_archive_stream_writes_each_member_once(spark, scratch):
+    from sedimento.streaming import archive_stream
+
+    members = spark.createDataFrame(
+        [("bronze/a.zip", "D/x.csv", 3, b"1;2"), ("bronze/a.zip", "../up.txt", 1, b"!"), ("bronze/a.zip", "D/", 0, b"")],
+        "archive string, member string, length bigint, content binary",
+    )
+    landing = f"{scratch}/members"
+    members.coalesce(1).write.parquet(landing)
+    dest, state = f"{scratch}/files", f"{scratch}/state"
+
+    def run():
+        source = spark.readStream.schema(members.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        archive_stream.start_archive_stream(spark, source, dest, state).awaitTermination()
+
+    run()
+    target = os.path.join(dest, "bronze/a/D/x.csv")
+    first = os.stat(target).st_mtime_ns
+    members.where("member = 'D/x.csv'").coalesce(1).write.mode("append").parquet(landing)
+    run()
+    assert os.stat(target).st_mtime_ns == first
+    written = archive_stream.written_members(spark, state).collect()
+    assert [(r["member"], r["dest_path"]) for r in written] == [("D/x.csv", "bronze/a/D/x.csv")]
+    quarantined = spark.read.parquet(f"{state}/quarantine").select("member", "reason").distinct().collect()
+    assert [tuple(r) for r in quarantined] == [("../up.txt", "parent")]
+    assert not os.path.exists(os.path.join(dest, "up.txt"))
