@@ -2,7 +2,8 @@
 
     python -m sedimento <job> <tables_dir> [--out PATH] [--show N]
 
-Writes the job's result as Parquet to ``--out`` when given, otherwise prints
+Writes the job's result as Parquet to ``--out`` (a path that does not exist
+yet) when given, otherwise prints
 the first ``--show`` rows.  ``python -m sedimento --list`` lists the jobs.
 The session comes from ``SparkSession.builder`` (``spark-submit`` settings
 apply); jobs that publish write under ``spark.checkpoint.dir``.
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"sedimento-{args.job}").getOrCreate()
     df = available[args.job](spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -39,6 +39,11 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "result_rows"), read_table(spark, tables_dir, "sheet_headers")
 
 
+def table_root(warehouse: str) -> str:
+    """Folder holding the silver table's versions in a warehouse."""
+    return f"{warehouse.rstrip('/')}/{SPEC.table_name.replace('.', '/')}"
+
+
 def build_and_publish(
     spark: SparkSession, rows: DataFrame, headers: DataFrame, warehouse: str, lineage: bool = False
 ) -> Published:
@@ -89,7 +94,10 @@ def dq_history_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Local-mode publish: replace two unpartitioned Parquet snapshots, silver and this run's DQ."""
+    """Local-mode publish: two unpartitioned Parquet snapshots, silver and this run's DQ rows.
+
+    Written in the run's own folder, so a snapshot holds exactly one run.
+    """
     rows, headers = _inputs(spark, tables_dir)
     root = run_folder(spark, "publish_silver_snapshot")
     build = plan_silver(rows, headers, SPEC)
@@ -151,7 +159,7 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     early = F.col("workbook") < F.lit(MERGE_FROM)
     published = build_and_publish(spark, rows.where(early), headers.where(early), warehouse, lineage=True)
     merged = merge_silver(
-        spark, published, rows.where(~early), headers.where(~early), SPEC, f"{warehouse}/staging/merge-1"
+        spark, published, rows.where(~early), headers.where(~early), SPEC, table_root(warehouse)
     )
     catalog.append_dq(merged.dq, SPEC.dq_table, spark)
     stored = catalog.read_published(spark, merged.version, merged.schema)

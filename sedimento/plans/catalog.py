@@ -109,7 +109,7 @@ def publish_table(
     """
     spark = df.sparkSession
     version = f"{table_root.rstrip('/')}/v-{run_id or uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", max_records_per_file)
+    writer = df.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", max_records_per_file)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
@@ -146,5 +146,9 @@ def read_published(spark: SparkSession, location: str, schema: StructType, fmt:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet snapshot at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an unpartitioned Parquet snapshot at ``path``, which must not exist yet.
+
+    A snapshot is the whole current state (no history accumulates in it), and
+    each run writes its own: earlier snapshots are left as they are.
+    """
+    df.write.mode("errorifexists").parquet(path)

@@ -1,9 +1,9 @@
 """Landing sources in the bronze folder: fetch what is missing, expand what is not expanded.
 
 The plan is decided from the manifest and a listing of the bronze folder,
-so a rerun after a stop resumes where the last run ended: leftover partial
-downloads are removed and fetched again, archives are expanded only when
-their folder is empty, and a completed landing does nothing.
+so a rerun after a stop resumes where the last run ended: sources with a
+leftover partial download are fetched again over it, archives are expanded
+only when their folder is empty, and a completed landing does nothing.
 """
 
 from __future__ import annotations
@@ -26,25 +26,6 @@ class LandingResult:
     expanded: DataFrame
 
 
-def remove_leftovers(actions: DataFrame, bronze_dir: str) -> int:
-    """Delete the partial download ``.<name>.part`` of each source about to be fetched again.
-
-    Only those names are touched: the files this package itself writes while
-    downloading.  Runs on executors.
-    """
-    root = local_path(bronze_dir).rstrip("/")
-
-    def remove(rows):
-        for r in rows:
-            part = os.path.join(root, f".{r['name']}{landing.PART_SUFFIX}")
-            if os.path.isfile(part):
-                os.remove(part)
-
-    ship_code()
-    actions.where(F.col("leftover") & (F.col("action") == "fetch")).select("name").foreachPartition(remove)
-    return 0
-
-
 def partial_downloads(manifest: DataFrame, bronze_dir: str) -> DataFrame:
     """``(name, leftover)``: whether ``.<name>.part`` exists in ``bronze_dir``, tested on executors.
 
@@ -73,16 +54,15 @@ def land_folder(
     """Land every manifest source in the real folder ``bronze_dir``; safe to rerun.
 
     1. List the folder and decide per source (fetch, extract or skip).
-    2. Remove leftover partial downloads of sources to fetch, then fetch them
-       on executors; the status rows are checkpointed so that each download
-       runs once.
+    2. Fetch the sources to fetch on executors; a leftover partial download is
+       the working file of the new one and is overwritten.  The status rows
+       are checkpointed so that each download runs once.
     3. List the folder again and expand every archive whose folder holds no
        file yet, including archives fetched in step 2.
     """
     listing = landing.list_folder(spark, bronze_dir)
     planned = landing.resume_actions(manifest, listing).drop("leftover")
     actions = planned.join(partial_downloads(manifest, bronze_dir), "name", "left").checkpoint()
-    remove_leftovers(actions, bronze_dir)
     pending = manifest.select("name", "url").dropDuplicates(["name"]).join(
         actions.where(F.col("action") == "fetch").select("name"), "name", "left_semi"
     )
@@ -92,7 +72,7 @@ def land_folder(
     names = [r["path"][len(landing.BRONZE):] for r in todo.collect()]
     members = archives.read_zip_members(spark, bronze_dir, names=names)
     parent = os.path.dirname(local_path(bronze_dir).rstrip("/"))
-    expanded = archives.write_members(members, parent, skip_existing=True).checkpoint()
+    expanded = archives.write_members(members, parent).checkpoint()
     return LandingResult(actions, fetched, expanded)
 
 
@@ -111,7 +91,6 @@ def land(
     ``members`` start with ``bronze/``.
     """
     actions = landing.resume_actions(manifest, listing)
-    remove_leftovers(actions, bronze_dir)
     pending = manifest.select("name", "url").dropDuplicates(["name"]).join(
         actions.where(F.col("action") == "fetch").select("name"), "name", "left_semi"
     )
@@ -123,5 +102,5 @@ def land(
     todo = members.join(to_expand, "archive", "left_semi")
     # Member paths are relative to the parent of the bronze folder ("bronze/<stem>/...").
     parent = os.path.dirname(local_path(bronze_dir).rstrip("/"))
-    expanded = archives.write_members(todo, parent, skip_existing=True)
+    expanded = archives.write_members(todo, parent)
     return LandingResult(actions, fetched, expanded)

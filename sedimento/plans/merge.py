@@ -6,10 +6,11 @@ input order.  A merge keeps, per key, whichever of the stored row and the new
 rows comes first, and inserts new keys: the result equals a full rebuild over
 all rows seen.
 
-Only the year partitions that the new rows touch are rewritten.  Their merged
-rows are first staged in the run folder (which also cuts the lineage to the
-table being replaced), then swapped in with a dynamic partition overwrite;
-partitions of other years are not read or written.
+Only the year partitions that the new rows touch are merged (read, combined
+with the new rows and deduplicated); the other years' rows are carried over
+as they are.  Both go to a new version folder, which is then swapped into
+the catalog, so files of earlier versions are never changed or removed and a
+failed merge leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -37,12 +38,15 @@ def merge_silver(
     new_rows: DataFrame,
     new_headers: DataFrame,
     spec: TableSpec,
-    staging: str,
+    table_root: str,
     at: dt.datetime | None = None,
 ) -> Published:
-    """Upsert ``new_rows`` into the published lineage table; returns the updated table."""
+    """Upsert ``new_rows`` into the published lineage table; returns the new version.
+
+    The new version is written under ``table_root``.
+    """
     build = plan_silver(new_rows, new_headers, spec, at=at, lineage=True)
-    # The new rows' DQ counts are observed while the staging write runs.
+    # The new rows' DQ counts are observed while the new version is written.
     incoming = build.table(observed=True)
     stored = catalog.read_published(spark, published.version, published.schema)
 
@@ -59,20 +63,11 @@ def merge_silver(
     candidates = _aligned(incoming, cols).unionByName(_aligned(touched, cols))
     order = ["_source_file", LINEAGE_COLUMN]
     payload = [c for c, _ in cols if c not in spec.keys and c not in order]
-    merged = first_per_key(candidates, spec.keys, order, payload)
-    merged = _aligned(merged, cols)
-
-    merged.write.mode("overwrite").partitionBy(part).parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(published.version)
-    )
-    catalog.register_table(spark, spec.table_name, published.version, merged.schema, [part])
+    merged = _aligned(first_per_key(candidates, spec.keys, order, payload), cols)
+    untouched = _aligned(stored.join(years, stored[part].eqNullSafe(years[part]), "left_anti"), cols)
+    version = catalog.publish_table(merged.unionByName(untouched), spec.table_name, table_root, [part])
     # Row count of the merged table, from Parquet footers.
-    total = spark.read.schema(merged.schema).parquet(published.version).count()
+    total = spark.read.schema(merged.schema).parquet(version).count()
     if merged.sparkSession is incoming.sparkSession:
         m = build.observation.get
         counts = spark.createDataFrame(
@@ -82,4 +77,4 @@ def merge_silver(
     else:
         counts = build.dq_counts()
     dq = dq_rows_from_counts(counts, spec.table_name, build.at, records_checked=total)
-    return Published(published.version, merged.schema, dq)
+    return Published(version, merged.schema, dq)

@@ -2,9 +2,11 @@
 
 Sources are spread over tasks, and each task streams its bodies straight to
 shared storage: nothing but a status row per source returns to Spark.  A body
-is written to ``.<name>.part`` beside its target and renamed into place only
-once complete, so a partial file is never mistaken for a landed one and a
-task retried after an executor loss simply starts that file again.
+is written to ``.<name>.part`` beside its target and moved into place only
+once complete (a hard link that fails if the target exists, then the working
+name is dropped), so a partial file is never mistaken for a landed one, a
+landed file is never replaced, and a task retried after an executor loss
+simply starts that file again.
 
 Transient failures (timeouts, dropped connections, HTTP 408, 429 and 5xx) are
 retried with exponential backoff.  Permanent ones (other HTTP 4xx, a host
@@ -65,15 +67,24 @@ def _open_url(url: str, policy: FetchPolicy):
 
 
 def download(url: str, target: str, policy: FetchPolicy, opener: Callable = _open_url) -> tuple[int, int]:
-    """Stream ``url`` to ``target`` through a ``.part`` file; return (bytes, attempts)."""
+    """Stream ``url`` to ``target`` through a ``.part`` file; return (bytes, attempts).
+
+    A partial file left by an interrupted download is the working file of the
+    next one: it is truncated and written again.  An existing ``target`` is
+    never replaced.
+    """
     folder, name = os.path.split(target)
     os.makedirs(folder, exist_ok=True)
     part = os.path.join(folder, f".{name}.part")
+    if os.path.exists(target):
+        raise FileExistsError(f"already landed: {target}")
     attempt = 0
+    opened = False
     while True:
         attempt += 1
         try:
             with opener(url, policy) as resp, open(part, "wb") as out:
+                opened = True
                 expected = resp.headers.get("Content-Length") if hasattr(resp, "headers") else None
                 size = 0
                 while chunk := resp.read(CHUNK):
@@ -81,11 +92,13 @@ def download(url: str, target: str, policy: FetchPolicy, opener: Callable = _ope
                     size += len(chunk)
             if expected is not None and int(expected) != size:
                 raise ConnectionError(f"body cut short: {size} of {expected} bytes")
-            os.replace(part, target)
+            os.link(part, target)
+            os.unlink(part)
             return size, attempt
         except Exception as exc:
             if attempt > policy.retries or not _transient(exc):
-                if os.path.exists(part):
+                # Only the working file this call wrote is removed.
+                if opened and os.path.exists(part):
                     os.remove(part)
                 raise
             time.sleep(policy.delay(attempt))
@@ -102,6 +115,8 @@ def _fetcher(bronze_dir: str, policy: FetchPolicy, opener: Callable):
                 try:
                     size, attempts = download(url, target, policy, opener)
                     out.append((name, target, size, attempts, "landed", None))
+                except FileExistsError:
+                    out.append((name, target, None, 0, "exists", None))
                 except Exception as exc:
                     out.append((name, target, None, None, "failed", f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["name", "path", "bytes", "attempts", "status", "error"])

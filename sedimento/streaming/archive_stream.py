@@ -1,13 +1,15 @@
 """Expand archives as their members land, as a stream.
 
-Every micro-batch writes its safe members (skipping a member already
-written with the same size, so a replayed batch writes nothing twice),
-quarantines unsafe member paths, and records what it wrote in a log keyed by
-batch id.  Rewriting a batch's log entry on replay makes the log exact.
+Every micro-batch writes its safe members (skipping a member whose file
+exists, so a replayed batch writes nothing twice), quarantines unsafe member
+paths, and records what it wrote in a log keyed by batch id.  A replayed
+batch whose log was completed does not write it again.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +17,18 @@ from sedimento.session import local_path
 from sedimento.sources import archives
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write a batch's log folder unless a completed write of it exists (a replayed batch)."""
+    if os.path.exists(os.path.join(local_path(path), "_SUCCESS")):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def _batch_handler(dest_root: str, log_dir: str, quarantine_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written = archives.write_members(batch, local_path(dest_root), skip_existing=True)
-        written.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        archives.unsafe_members(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        written = archives.write_members(batch, local_path(dest_root))
+        _write_once(written, f"{log_dir}/batch={batch_id}")
+        _write_once(archives.unsafe_members(batch), f"{quarantine_dir}/batch={batch_id}")
 
     return handle
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,53 +32,71 @@ from sedimento.spec import TableSpec
 
 
 class _State:
-    """The published table of the stream, kept beside the checkpoint."""
+    """The stream's published table, one small file per completed batch beside the checkpoint.
 
-    def __init__(self, folder: str):
-        self.path = os.path.join(local_path(folder), "silver_state.json")
+    Files are only ever added: ``pending-<batch>.json`` fixes the run instant of
+    a batch before it is processed (a replay reuses it) and ``done-<batch>.json``
+    records the table version after it.
+    """
 
-    def load(self) -> dict:
-        if os.path.exists(self.path):
-            with open(self.path) as fh:
-                return json.load(fh)
-        return {}
+    def __init__(self, folder: str):
+        self.folder = os.path.join(local_path(folder), "silver_state")
 
-    def save(self, state: dict) -> None:
-        os.makedirs(os.path.dirname(self.path), exist_ok=True)
-        tmp = self.path + ".tmp"
+    def _write_new(self, name: str, state: dict) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, name)
+        if os.path.exists(path):
+            return
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         with open(tmp, "w") as fh:
             json.dump(state, fh)
-        os.replace(tmp, self.path)
+        os.rename(tmp, path)
+
+    def _read(self, name: str) -> dict | None:
+        path = os.path.join(self.folder, name)
+        if not os.path.exists(path):
+            return None
+        with open(path) as fh:
+            return json.load(fh)
+
+    def latest(self) -> dict:
+        if not os.path.isdir(self.folder):
+            return {}
+        done = sorted(n for n in os.listdir(self.folder) if n.startswith("done-") and n.endswith(".json"))
+        return self._read(done[-1]) if done else {}
+
+    def pending_at(self, batch_id: int) -> dt.datetime:
+        name = f"pending-{batch_id:012d}.json"
+        saved = self._read(name)
+        if saved is None:
+            self._write_new(name, {"at": run_instant().isoformat()})
+            saved = self._read(name)
+        return dt.datetime.fromisoformat(saved["at"])
+
+    def done(self, batch_id: int, state: dict) -> None:
+        self._write_new(f"done-{batch_id:012d}.json", state)
 
 
 def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, warehouse: str, state_dir: str):
     state = _State(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = state.load()
+        s = state.latest()
         if s.get("done", -1) >= batch_id:
             return
-        if s.get("pending", {}).get("batch") == batch_id:
-            at = dt.datetime.fromisoformat(s["pending"]["at"])
-        else:
-            at = run_instant()
-            s["pending"] = {"batch": batch_id, "at": at.isoformat()}
-            state.save(s)
+        at = state.pending_at(batch_id)
         batch_headers = headers.join(batch.select("workbook").distinct(), "workbook", "left_semi")
         if "version" not in s:
             build = plan_silver(batch, batch_headers, spec, at=at, lineage=True)
-            published = publish(spark, build, warehouse, run_id="stream", replay_safe=True)
+            published = publish(spark, build, warehouse, replay_safe=True)
         else:
             current = Published(s["version"], StructType.fromJson(json.loads(s["schema"])), None)
-            published = merge_silver(
-                spark, current, batch, batch_headers, spec, f"{warehouse}/staging/batch-{batch_id}", at=at
-            )
+            table_root = f"{warehouse.rstrip('/')}/{spec.table_name.replace('.', '/')}"
+            published = merge_silver(spark, current, batch, batch_headers, spec, table_root, at=at)
             if not catalog.has_run(spark, spec.dq_table, spec.table_name, at):
                 catalog.append_dq(published.dq, spec.dq_table, spark)
         spark.catalog.refreshTable(spec.table_name)
-        s.update(version=published.version, schema=published.schema.json(), done=batch_id)
-        s.pop("pending", None)
-        state.save(s)
+        state.done(batch_id, {"version": published.version, "schema": published.schema.json(), "done": batch_id})
 
     return handle
 
@@ -100,4 +119,5 @@ def start_silver_stream(
 
 
 def stream_state(checkpoint: str) -> dict:
-    return _State(checkpoint).load()
+    """The latest completed batch's table version and schema."""
+    return _State(checkpoint).latest()
