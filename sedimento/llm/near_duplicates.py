@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, row_key, slices, stored
+from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_groups
 from sedimento.llm.components import components
 from sedimento.llm.words import mixed, windows, words_of
 from sedimento.sources.tables import read_table
@@ -101,12 +101,13 @@ def _path(depth: int, step: int) -> Column:
 
 
 def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
-    """Send ``set_id, sketch`` down the trees.
+    """Send ``set_id, sketch, joined`` down the trees.
 
     Gives the rows of nodes that one task can hold, and those of nodes that are
     crowded even at the deepest level (None if there are none).
     """
-    rows = sets.select("set_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.lit(0).cast("bigint").alias("node"))
+    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+    rows = sets.select("set_id", "sketch", "joined", tree.alias("tree"), F.lit(0).cast("bigint").alias("node"))
     calm, depth = [], 0
     while depth < DEEPEST:
         rows = rows.withColumn("node", _path(depth, DEPTH))
@@ -119,57 +120,71 @@ def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
     return reduce(DataFrame.unionByName, calm), rows
 
 
-def _pairs(node: int, sketch: np.ndarray, least_equal: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Members of a node with the later members that share enough tokens with them."""
+def _leaves(node: int, sketch: np.ndarray) -> Iterator[np.ndarray]:
+    """Branch a node's members by further tokens until at most ``SMALL`` are together, or all tokens agree."""
     order = np.random.default_rng(node & 0xFFFFFFFF).permutation(TOKENS)
     todo = [(np.arange(len(sketch)), 0)]
     while todo:
         members, used = todo.pop()
-        if len(members) > SMALL and used < TOKENS:
-            token = sketch[members, order[used]]
-            by_token = np.argsort(token, kind="stable")
-            cuts = np.flatnonzero(np.diff(token[by_token])) + 1
-            todo += [(run, used + 1) for run in np.split(members[by_token], cuts) if len(run) > 1]
+        if len(members) <= SMALL or used == TOKENS:
+            yield members
             continue
-        # More members than SMALL agree on every token: the first of them links all.
-        for i in range(1 if len(members) > SMALL else len(members) - 1):
-            near = (sketch[members[i + 1 :]] == sketch[members[i]]).sum(axis=1) >= least_equal
-            if near.any():
-                yield members[i], members[i + 1 :][near]
-
-
-def _candidates(nodes: DataFrame, least_equal: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of sets that meet in a node and share at least ``least_equal`` tokens."""
+        token = sketch[members, order[used]]
+        by_token = np.argsort(token, kind="stable")
+        cuts = np.flatnonzero(np.diff(token[by_token])) + 1
+        todo += [(run, used + 1) for run in np.split(members[by_token], cuts) if len(run) > 1]
+
+
+def _pairs(sketch: np.ndarray, joined: np.ndarray | None, least_equal: int) -> tuple[np.ndarray, np.ndarray]:
+    """Similar members of a leaf: each one's most similar partner, or with ``joined`` all pairs across components."""
+    if len(sketch) > SMALL:  # equal sketches: the first links all
+        near = np.arange(1, len(sketch))
+        near = near if joined is None else near[joined[1:] != joined[0]]
+        return np.zeros(len(near), np.int64), near
+    equal = (sketch[:, None] == sketch[None]).sum(axis=2)
+    if joined is not None:
+        return np.nonzero(np.triu(equal >= least_equal, 1) & (joined[:, None] != joined))
+    np.fill_diagonal(equal, -1)
+    best = equal.argmax(axis=1)
+    near = np.flatnonzero(equal[np.arange(len(best)), best] >= least_equal)
+    return near, best[near]
+
+
+def _candidates(sets: DataFrame, trees: int, least_equal: int, across: bool) -> DataFrame:
+    """Distinct pairs ``a < b`` of sets that meet in a node and share at least ``least_equal`` tokens.
+
+    ``across``: all pairs of sets with different ``joined``, else each set's most similar partners.
+    """
 
     def compared(table: pa.Table) -> pa.RecordBatch:
         node, ids = table.column("node").to_numpy(), table.column("set_id").to_pylist()
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+        joined = None
+        if across:
+            joined = np.unique(np.array([x.hex() for x in table.column("joined").to_pylist()]), return_inverse=True)[1]
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]])
         found = set()
         for k in np.flatnonzero(np.diff(cuts) > 1):
-            low = cuts[k]
-            for one, others in _pairs(int(node[low]), sketch[low : cuts[k + 1]], least_equal):
-                found.update((min(ids[low + one], ids[low + o]), max(ids[low + one], ids[low + o])) for o in others)
+            for leaf in _leaves(int(node[cuts[k]]), sketch[cuts[k] : cuts[k + 1]]):
+                leaf = leaf + cuts[k]
+                for i, j in zip(*_pairs(sketch[leaf], joined[leaf] if across else None, least_equal), strict=True):
+                    one, two = ids[leaf[i]], ids[leaf[j]]
+                    found.add((one, two) if one < two else (two, one))
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by node; the last node of a batch may go on in the next.
-        rest = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-            node = table.column("node").to_numpy()
-            last = int(np.searchsorted(node, node[-1]))
-            if last:
-                yield compared(table.slice(0, last))
-            rest = table.slice(last)
-        if rest is not None:
-            yield compared(rest)
-
-    by_node = nodes.select("node", "set_id", "sketch").repartition("node").sortWithinPartitions("node")
-    return map_arrow(by_node, task, "a binary, b binary").distinct()
+        yield from map(compared, whole_groups(batches, "node"))
+
+    calm, crowded = _nodes(sets, trees)
+    by_node = calm.select("node", "set_id", "sketch", "joined").repartition("node").sortWithinPartitions("node")
+    pairs = map_arrow(by_node, task, "a binary, b binary")
+    if crowded is not None:
+        # These agree on DEEPEST tokens: one hub per node and tree links them.
+        hubs = crowded.groupBy("node").agg(F.min(F.struct("set_id", "joined")).alias("hub"))
+        others = crowded.join(hubs, "node").where("hub.set_id < set_id")
+        others = others.where("hub.joined != joined") if across else others
+        pairs = pairs.unionByName(others.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")))
+    return pairs.distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -212,24 +227,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(sketched(docs, "text", f"doc_id {kind}, row_key bigint"), "sketches")
     sets = rows.where("set_id is not null").groupBy("set_id")
-    sketches = sets.agg(F.first("sketch").alias("sketch"))
 
     similar = percent / 100
     equal = similar + (1 - similar) / 256
     least_equal = int(TOKENS * equal - SLACK * (TOKENS * equal * (1 - equal)) ** 0.5)
-    calm, crowded = _nodes(sketches, trees)
-    pairs = _candidates(calm, least_equal)
-    if crowded is not None:
-        # These agree on DEEPEST tokens: one hub per node and tree links them.
-        hubs = crowded.groupBy("node").agg(F.min("set_id").alias("a"))
-        pairs = pairs.unionByName(crowded.join(hubs, "node").where("a < set_id").select("a", F.col("set_id").alias("b"))).distinct()
-    pairs = stored(pairs, "candidates")
+    sketches = sets.agg(F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"))
+    nearest = sketches.withColumn("joined", F.lit(None).cast("binary"))
+    nearest = stored(_candidates(nearest, trees, least_equal, across=False), "candidates")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = sets.agg(F.min("row_key").alias("row_key")).join(ends, "set_id")
-    texts = docs.select("row_key", "text").join(needed, "row_key").select("set_id", "text")
+    ends = nearest.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    partnered = stored(sketches.join(ends, "set_id"), "partnered")
+    texts = docs.select("row_key", "text").join(partnered.select("set_id", "row_key"), "row_key")
     texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
-    groups = components(_confirmed(pairs, texts, percent))
+    groups = components(_confirmed(nearest, texts, percent))
+
+    rest = partnered.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rest = rest.select("set_id", "sketch", F.coalesce("least", "set_id").alias("joined"))
+    rest = stored(_candidates(rest, trees, least_equal, across=True), "candidates")
+    links = _confirmed(rest, texts, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    groups = components(links)
 
     firsts = sets.agg(F.min("doc_id").alias("first")).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     firsts = firsts.select("set_id", "first", F.coalesce("least", "set_id").alias("least"))
