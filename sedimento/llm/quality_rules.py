@@ -33,7 +33,7 @@ FLOORS = {
     "duplicate_line_rate": 0.15,
 }
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouts")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouts", "n_same_next")
 
 
 def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +76,7 @@ def count_batch(texts: pa.Array) -> dict[str, np.ndarray]:
     symbol[list(SYMBOLS.encode())] = True
     symbols = np.concatenate([[0], np.cumsum(symbol[data])])[words.offsets]
     lines, repeats = _line_counts(words)
+    same = (words.hash[1:] == words.hash[:-1]) & (words.row[1:] == words.row[:-1])
     return {
         "n_words": np.bincount(words.row, minlength=n),
         "word_chars": np.bincount(words.row, at[words.end] - at[words.start], minlength=n).astype(np.int64),
@@ -84,6 +85,7 @@ def count_batch(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_repeat_words": _repeat_words(words),
         "n_lines": lines,
         "n_shouts": np.bincount(words.row, data[words.end - 1] == ord("!"), minlength=n).astype(np.int64),
+        "n_same_next": np.bincount(words.row[:-1][same], minlength=n),
     }
 
 
