@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_groups
 from sedimento.llm.components import components
 from sedimento.llm.words import mixed, windows, words_of
+from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
 SHINGLE = 5
 TOKENS = 128
+FINE_TOKENS = 512  # of documents that have a similar partner, for the second round
 TREES = 20
 DEPTH = 4
 DEEPEST = 32
 CROWDED = 4096  # a node with more members branches again before it reaches a task
+MOST_SENT = 1_000_000  # rows of 8 to 32 bytes that are broadcast instead of moving all texts
 SMALL = 256  # a node with no more members is compared exhaustively
 # Share of equal tokens that a pair needs to be confirmed: 3.4 standard errors
 # below the similarity asked for.
@@ -57,22 +60,22 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """The low byte of the least hash of each set under each of ``TOKENS`` hash functions."""
+def _sketches(sets: list[np.ndarray], tokens: int) -> np.ndarray:
+    """The low byte of the least hash of each set under each of ``tokens`` hash functions."""
     sizes = np.array([len(s) for s in sets])
-    out = np.zeros((len(sets), TOKENS), np.uint8)
+    out = np.zeros((len(sets), tokens), np.uint8)
     filled = np.flatnonzero(sizes)
     if len(filled):
         values = np.concatenate([sets[i] for i in filled])
         starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]])
-        seeds = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-        for t in range(TOKENS):
+        seeds = mixed(np.arange(1, tokens + 1, dtype=np.uint64)) | np.uint64(1)
+        for t in range(tokens):
             least = np.minimum.reduceat((values ^ (seeds[t] >> np.uint64(7))) * seeds[t], starts)
             out[filled, t] = (mixed(least) & np.uint64(255)).astype(np.uint8)
     return out
 
 
-def sketched(docs: DataFrame, text: str, keys: str) -> DataFrame:
+def sketched(docs: DataFrame, text: str, keys: str, tokens: int = TOKENS) -> DataFrame:
     """Replace the text column, which comes last, by ``n_shingles, set_id, sketch``; ``keys`` is the DDL of the others."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +86,7 @@ def sketched(docs: DataFrame, text: str, keys: str) -> DataFrame:
                 columns = [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(ids, pa.binary()),
-                    pa.array([s.tobytes() for s in _sketches(sets)], pa.binary()),
+                    pa.array([s.tobytes() for s in _sketches(sets, tokens)], pa.binary()),
                 ]
                 names = [n for n in part.schema.names if n != text]
                 yield pa.RecordBatch.from_arrays(
@@ -122,11 +125,12 @@ def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
 
 def _leaves(node: int, sketch: np.ndarray) -> Iterator[np.ndarray]:
     """Branch a node's members by further tokens until at most ``SMALL`` are together, or all tokens agree."""
-    order = np.random.default_rng(node & 0xFFFFFFFF).permutation(TOKENS)
+    tokens = sketch.shape[1]
+    order = np.random.default_rng(node & 0xFFFFFFFF).permutation(tokens)
     todo = [(np.arange(len(sketch)), 0)]
     while todo:
         members, used = todo.pop()
-        if len(members) <= SMALL or used == TOKENS:
+        if len(members) <= SMALL or used == tokens:
             yield members
             continue
         token = sketch[members, order[used]]
@@ -150,6 +154,12 @@ def _pairs(sketch: np.ndarray, joined: np.ndarray | None, least_equal: int) -> t
     return near, best[near]
 
 
+def _least_equal(percent: int, tokens: int) -> int:
+    """How many of ``tokens`` two sketches share at least, but for ``SLACK`` standard errors, at a similarity of ``percent`` / 100."""
+    equal = percent / 100 + (1 - percent / 100) / 256
+    return int(tokens * equal - SLACK * (tokens * equal * (1 - equal)) ** 0.5)
+
+
 def _candidates(sets: DataFrame, trees: int, least_equal: int, across: bool) -> DataFrame:
     """Distinct pairs ``a < b`` of sets that meet in a node and share at least ``least_equal`` tokens.
 
@@ -158,7 +168,7 @@ def _candidates(sets: DataFrame, trees: int, least_equal: int, across: bool) ->
 
     def compared(table: pa.Table) -> pa.RecordBatch:
         node, ids = table.column("node").to_numpy(), table.column("set_id").to_pylist()
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
         joined = None
         if across:
             joined = np.unique(np.array([x.hex() for x in table.column("joined").to_pylist()]), return_inverse=True)[1]
@@ -192,7 +202,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_a", 1 << 22):
+            for part in slices(batch, "text_a", 1 << 20):
                 codes, sets = [], []
                 for name in ("text_a", "text_b"):
                     coded = part.column(name).dictionary_encode()
@@ -228,22 +238,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = stored(sketched(docs, "text", f"doc_id {kind}, row_key bigint"), "sketches")
     sets = rows.where("set_id is not null").groupBy("set_id")
 
-    similar = percent / 100
-    equal = similar + (1 - similar) / 256
-    least_equal = int(TOKENS * equal - SLACK * (TOKENS * equal * (1 - equal)) ** 0.5)
     sketches = sets.agg(F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"))
     nearest = sketches.withColumn("joined", F.lit(None).cast("binary"))
-    nearest = stored(_candidates(nearest, trees, least_equal, across=False), "candidates")
+    nearest = stored(_candidates(nearest, trees, _least_equal(percent, TOKENS), across=False), "candidates")
 
     ends = nearest.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    partnered = stored(sketches.join(ends, "set_id"), "partnered")
-    texts = docs.select("row_key", "text").join(partnered.select("set_id", "row_key"), "row_key")
+    partnered = stored(sketches.select("set_id", "row_key").join(ends, "set_id"), "partnered")
+    texts = docs.select("row_key", "text").join(broadcast_if_small(partnered.select("set_id", "row_key"), MOST_SENT), "row_key")
     texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
     groups = components(_confirmed(nearest, texts, percent))
 
-    rest = partnered.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rest = rest.select("set_id", "sketch", F.coalesce("least", "set_id").alias("joined"))
-    rest = stored(_candidates(rest, trees, least_equal, across=True), "candidates")
+    fine = sketched(texts.select(F.col("set_id").alias("node"), "text"), "text", "node binary", FINE_TOKENS)
+    rest = fine.join(groups, "node", "left").select("set_id", "sketch", F.coalesce("least", "set_id").alias("joined"))
+    rest = stored(_candidates(rest, trees, _least_equal(percent, FINE_TOKENS), across=True), "candidates")
     links = _confirmed(rest, texts, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(links)
 
@@ -265,5 +272,6 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each component keeps its least id, with their columns unchanged."""
-    kept = near_duplicates(docs).where("kept").select(F.col("row_key").alias("_kept_key")).distinct()
+    kept = stored(near_duplicates(docs).where("kept").select(F.col("row_key").alias("_kept_key")).distinct(), "kept")
+    kept = broadcast_if_small(kept, MOST_SENT)
     return docs.join(kept, row_key("doc_id", "text") == F.col("_kept_key"), "left_semi")
