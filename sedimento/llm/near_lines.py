@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_groups
+from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
 LEAST = 30  # characters of a line that can be removed; shorter ones recur by chance
 CROWDED = 20_000
+MOST_SENT = 200_000  # documents with repeated lines whose line numbers are broadcast
 _WHOLE, _SHORTER = -2, -3  # kinds of variants that are no deleted place; hash(-1) equals hash(-2)
 _LAST = 2**63 - 1  # place of rows without an id: after all others
 _ROWS = "key bigint, place bigint, row_key bigint, line int, rest string"
@@ -83,7 +85,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Halved lines of each document.  A line that this block of text has had before has no ``rest``."""
     for batch in batches:
-        for part in slices(batch, "text", 1 << 23):
+        for part in slices(batch, "text", 1 << 21):
             seen, rows = {}, []
             docs = zip(*(part.column(c).to_pylist() for c in ("place", "row_key", "text")), strict=True)
             for place, key, text in sorted(docs, key=lambda d: d[:2]):
@@ -130,7 +132,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row_key, lines``: numbers (from 0) of the lines of ``doc_id, row_key, text`` rows that have an earlier near copy."""
     lines = map_arrow(docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("place"), "row_key", "text"), _lines, _ROWS)
-    rows, calm = stored(lines, "lines"), []
+    rows, calm = lines, []
     while True:
         crowded = rows.where(F.length("rest") >= 16).groupBy("key").count().where(F.col("count") > CROWDED)
         crowded = stored(crowded.select("key"), "crowded-halves")
@@ -140,7 +142,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         rows = stored(map_arrow(rows.join(crowded, "key", "left_semi").where("rest is not null").select(_NAMES), _split, _ROWS), "lines")
     rows = reduce(DataFrame.unionByName, [*calm, rows])
     found = map_arrow(rows.repartition("key").sortWithinPartitions("key"), _repeats, "row_key bigint, line int")
-    return found.groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+    return stored(found.groupBy("row_key").agg(F.collect_set("line").alias("lines")), "repeated-lines")
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,7 +160,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     docs = docs.drop("n_removed_lines", "_lines")
     keyed = docs.withColumn("_key", row_key(doc_id, text))
     found = repeated_lines(keyed.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col("_key").alias("row_key"), F.col(text).alias("text")))
-    joined = keyed.join(found.select(F.col("row_key").alias("_key"), F.col("lines").alias("_lines")), "_key", "left").drop("_key")
+    found = broadcast_if_small(found.select(F.col("row_key").alias("_key"), F.col("lines").alias("_lines")), MOST_SENT)
+    joined = keyed.join(found, "_key", "left").drop("_key")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
