@@ -45,10 +45,10 @@ def fingerprints(texts: list[str]) -> list[str]:
     """``scale:samples`` of each text, with one hexadecimal digit per sample; 0 is the end of the text."""
     codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     sizes = np.array([len(c) for c in codes], np.int64)
-    data = np.concatenate([x for c in codes for x in (c, [0])]).astype(np.uint64) if codes else np.zeros(0, np.uint64)
     ends = np.cumsum(sizes + 1) - 1
-    data = ((data * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
-    data[ends] = 0
+    data = np.zeros(int(sizes.sum()) + len(texts), np.uint8)
+    for c, end in zip(codes, ends.tolist(), strict=True):
+        data[end - len(c) : end] = (c * np.uint32(0x9E3779B1) >> np.uint32(12)) % np.uint32(255) + np.uint32(1)
     scales = np.array([max(int(n), 1).bit_length() - 1 for n in sizes])
     seen = np.zeros((len(texts), 2 * SAMPLES), np.uint8)
     events = sorted((int(s), k, i) for k in range(int(scales.max(initial=0)) + 2) for i, s in enumerate(_steps(k)))
@@ -91,7 +91,7 @@ def fingerprinted(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text, 1 << 24):
+            for part in slices(batch, text, 1 << 22):
                 found = fingerprints([t or "" for t in part.column(text).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, "fingerprint"])
 
@@ -172,7 +172,7 @@ def edit_test(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            for part in slices(batch.select(["doc_id", "text", "guest"]), "text", 1 << 24):
+            for part in slices(batch.select(["doc_id", "text", "guest"]), "text", 1 << 22):
                 rows = held + part.to_pylist()
                 yield from compared(rows)
                 held = rows[-1:]

@@ -107,7 +107,7 @@ def pieces(docs: DataFrame, content: str, doc_id: str = "doc_id", text: str = "t
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(content)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 22):
+            for part in slices(batch, "text", 1 << 20):
                 row, rest = [], []
                 for i, found in enumerate(part.column("text").to_pylist()):
                     ids = encoder.encode(found or "") + bytes(4)

@@ -52,7 +52,7 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 1 << 22):
+        for part in slices(batch, "text", 1 << 20):
             found = [
                 [(s, r, e, xxhash.xxh64_intdigest(v) - 2**63) for s, r, e, v in candidates(t or "")]
                 for t in part.column("text").to_pylist()
