@@ -38,11 +38,22 @@ def parse_double(trimmed: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether a decimal literal has no fraction once its exponent is applied.
+
+    Decided on its digits: a cast to decimal would round places beyond the scale.
+    """
+    digits = F.regexp_replace(F.regexp_replace(number, "[eE].*$", ""), "[^0-9]", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    places = F.char_length(F.regexp_extract(number, r"\.([0-9]*)", 1)) - (F.char_length(digits) - F.char_length(significant))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
+    return (significant == "") | (places <= F.when(exponent == "", 0).otherwise(exponent.try_cast("int")))
+
+
 def parse_bigint(trimmed: Column | str) -> Column:
     """Trimmed text as bigint when it is a whole number that fits in 64 bits, else null."""
     t = _c(trimmed)
-    exact = t.try_cast("decimal(38,18)")
-    via_decimal = F.when((exact % F.lit(1)) == F.lit(0), exact.try_cast("bigint"))
+    via_decimal = F.when(_is_whole(t), t.try_cast("decimal(38,18)").try_cast("bigint"))
     return F.when(t.rlike(NUMBER_PATTERN), F.coalesce(t.try_cast("bigint"), via_decimal))
 
 

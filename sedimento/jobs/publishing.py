@@ -6,6 +6,9 @@ the catalog tables it writes are external tables located there.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from sedimento.plans.silver import (
 )
 from sedimento.session import run_folder
 from sedimento.sources.tables import read_table
-from sedimento.spec import LITERACY
+from sedimento.spec import LITERACY, TableSpec
 
 SPEC = LITERACY
 # A run over the editions published before this workbook name.
@@ -44,15 +47,20 @@ def table_root(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/{SPEC.table_name.replace('.', '/')}"
 
 
+def with_own_history() -> TableSpec:
+    """The table's specification with a DQ table of its own, for a history that starts from given rows."""
+    return replace(SPEC, dq_table=f"{SPEC.dq_table}_{uuid.uuid4().hex[:8]}")
+
+
 def build_and_publish(
-    spark: SparkSession, rows: DataFrame, headers: DataFrame, warehouse: str, lineage: bool = False
+    spark: SparkSession, rows: DataFrame, headers: DataFrame, warehouse: str, lineage: bool = False, spec: TableSpec = SPEC
 ) -> Published:
     """Check inputs, then build and publish silver with its DQ rows under ``warehouse``.
 
     Every workbook that contributes rows must have its header row decoded.
     """
     check_inputs(rows.select("workbook").distinct(), headers.select("workbook").distinct())
-    build = plan_silver(rows, headers, SPEC, lineage=lineage)
+    build = plan_silver(rows, headers, spec, lineage=lineage)
     published = publish(spark, build, warehouse)
     published.columns = build.table().columns
     return published
@@ -77,18 +85,20 @@ def dq_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DQ table after a run over a table already holding earlier runs' rows."""
     rows, headers = _inputs(spark, tables_dir)
     warehouse = run_folder(spark, "dq_history_append")
-    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), SPEC, warehouse)
-    build_and_publish(spark, rows, headers, warehouse)
-    return spark.table(catalog.quote(SPEC.dq_table)).select(*DQ_COLUMNS)
+    spec = with_own_history()
+    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), spec, warehouse)
+    build_and_publish(spark, rows, headers, warehouse, spec=spec)
+    return spark.table(catalog.quote(spec.dq_table)).select(*DQ_COLUMNS)
 
 
 def dq_history_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the DQ table with its distinct rows, as a new version swapped into the catalog."""
     warehouse = run_folder(spark, "dq_history_clean")
-    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), SPEC, warehouse)
-    current = spark.table(catalog.quote(SPEC.dq_table))
+    spec = with_own_history()
+    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), spec, warehouse)
+    current = spark.table(catalog.quote(spec.dq_table))
     version = catalog.publish_table(
-        history.distinct_history(current), SPEC.dq_table, f"{warehouse}/dq_results_clean"
+        history.distinct_history(current), spec.dq_table, f"{warehouse}/dq_results_clean"
     )
     return spark.read.schema(current.schema).parquet(version).select(*DQ_COLUMNS)
 
@@ -142,12 +152,13 @@ def silver_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the build twice on the same rows; report silver and DQ-history row counts after each run."""
     rows, headers = _inputs(spark, tables_dir)
     warehouse = run_folder(spark, "silver_rerun")
-    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), SPEC, warehouse)
+    spec = with_own_history()
+    seed_dq_history(spark, read_table(spark, tables_dir, "dq_history"), spec, warehouse)
     counts = []
     for run in (1, 2):
-        build_and_publish(spark, rows, headers, warehouse)
+        build_and_publish(spark, rows, headers, warehouse, spec=spec)
         silver_rows = spark.table(catalog.quote(SPEC.table_name)).count()
-        dq_rows = spark.table(catalog.quote(SPEC.dq_table)).count()
+        dq_rows = spark.table(catalog.quote(spec.dq_table)).count()
         counts.append((run, silver_rows, dq_rows))
     return spark.createDataFrame(counts, "run bigint, silver_rows bigint, dq_rows bigint")
 

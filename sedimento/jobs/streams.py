@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN
 from sedimento.session import run_folder
-from sedimento.sources.tables import read_table
+from sedimento.sources.tables import read_table, table_path
 from sedimento.spec import LITERACY
 from sedimento.streaming import archive_stream, silver_stream
 
@@ -19,13 +19,8 @@ SPEC = LITERACY
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A stored table read as a file stream: files named like the table, one file per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """A stored table, one file or a folder of files, read as a file stream of one file per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path(tables_dir, name))
 
 
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,4 +110,4 @@ def add_audit_columns(
 
 def run_instant() -> dt.datetime:
     """The instant of a run, in UTC with microsecond precision, taken once per run."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)

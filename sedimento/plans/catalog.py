@@ -37,24 +37,14 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def _same_location(a: str | None, b: str) -> bool:
-    def bare(p: str) -> str:
-        return p.removeprefix("file://").removeprefix("file:").rstrip("/")
-
-    return a is not None and bare(a) == bare(b)
-
-
 def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
-    """Make ``table`` the six-column DQ history table stored at ``location``.
+    """Create the DQ history table ``table`` at ``location``, if there is no such table yet.
 
-    The table is created if absent; a catalog entry pointing elsewhere (for
-    another warehouse) is re-pointed.  Data already at ``location`` is kept,
-    so the history of earlier runs carries on.
+    An existing table is used where it is, whether managed or external, so the
+    history of earlier runs carries on.  It is never dropped or moved.
     """
     if "." in table:
         ensure_namespace(spark, table.split(".", 1)[0])
-    if not _same_location(table_location(spark, table), location):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote(table)} ({DQ_SCHEMA}) USING {fmt} LOCATION '{location}'"
     )
@@ -64,10 +54,10 @@ def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "
 def history_instant(spark: SparkSession, table: str, at: dt.datetime) -> dt.datetime:
     """``at``, moved just past the latest recorded run when the clock is behind the history."""
     spark.catalog.refreshTable(table)
-    latest = spark.table(quote(table)).agg(F.max("run_at")).first()[0]
+    latest = spark.table(quote(table)).agg(F.unix_micros(F.max("run_at"))).first()[0]
+    at = at.astimezone(dt.timezone.utc)
     if latest is not None:
-        if latest.tzinfo is None and at.tzinfo is not None:
-            latest = latest.replace(tzinfo=dt.timezone.utc)
+        latest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
         if latest >= at:
             return latest + dt.timedelta(microseconds=1)
     return at
@@ -127,13 +117,20 @@ def register_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """(Re)point ``table`` at ``location`` with the given schema."""
+    """(Re)point ``table`` at ``location`` with the given schema.
+
+    A managed table of that name is renamed, not dropped, since dropping it would
+    delete its data.  Between dropping the old catalog entry and creating the new one
+    the name is briefly absent; the data of both versions stays in place.
+    """
     if "." in table:
         ensure_namespace(spark, table.split(".", 1)[0])
     fields = [f for f in schema.fields if f.name not in partition_by]
     fields += [schema[p] for p in partition_by]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(f'{table}_before_{uuid.uuid4().hex[:8]}')}")
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
     if partition_by:

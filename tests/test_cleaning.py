@@ -48,3 +48,14 @@ def test_path_helpers(spark):
         ("estados.json", False, "bronze/estados/", ["bronze/"]),
         (".p.zip.part", False, "bronze/.p.zip/", ["bronze/"]),
     ]
+
+
+def test_integers_reject_any_fraction(spark):
+    from sedimento.functions.numeric import to_bigint
+
+    cells = {
+        "1e-19": None, "2023.0000000000000000001": None, "9007199254740993": 9007199254740993, "2.023e3": 2023,
+        "2023.0": 2023, "20230e-1": 2023, "0e-99": 0, "1e-99999999999": None, "2023.5": None, ".0": 0, "-3.0e0": -3,
+    }
+    got = spark.createDataFrame([(c,) for c in cells], "c string").select("c", to_bigint("c").alias("n")).collect()
+    assert {r.c: r.n for r in got} == cells

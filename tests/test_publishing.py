@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sedimento.jobs.results import DEDUP_KEEP_FIRST_SQL
@@ -16,6 +17,28 @@ from tests.oracle import compare, duckdb_over
 from tests.test_dedup_quality import golden
 
 
+@pytest.fixture(autouse=True)
+def new_history(spark):
+    """Let each test start a DQ history of its own: forget the entry of an external table that an earlier one made."""
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(LITERACY.dq_table)}")
+
+
+def test_publishing_elsewhere_extends_the_same_history(spark, scratch):
+    rows, heads = golden(spark)
+    for run in ("a", "b"):
+        publish(spark, plan_silver(rows, heads, LITERACY), f"{scratch}/{run}")
+    assert spark.table(catalog.quote(LITERACY.dq_table)).count() == 4
+
+
+def test_a_managed_table_keeps_its_data(spark, scratch):
+    name = "silver.managed_before"
+    catalog.ensure_namespace(spark, "silver")
+    spark.range(3).write.mode("overwrite").saveAsTable(name)
+    catalog.publish_table(spark.range(5), name, f"{scratch}/new")
+    kept = [t.name for t in spark.catalog.listTables("silver") if t.name.startswith("managed_before_before_")]
+    assert spark.table(name).count() == 5 and any(spark.table(f"silver.{t}").count() == 3 for t in kept)
+
+
 def test_rerun_replaces_silver_and_appends_dq(spark, scratch):
     rows, heads = golden(spark)
     for _ in range(2):
