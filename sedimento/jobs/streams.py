@@ -20,7 +20,12 @@ SPEC = LITERACY
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A stored table, one file or a folder of files, read as a file stream of one file per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles()):
+        # A stream reads folders, so a table of one file is picked by its name.
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return stream.parquet(path)
 
 
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

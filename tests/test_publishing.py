@@ -231,3 +231,13 @@ def test_archive_stream_writes_each_member_once(spark, scratch):
     quarantined = spark.read.parquet(f"{state}/quarantine").select("member", "reason").distinct().collect()
     assert [tuple(r) for r in quarantined] == [("../up.txt", "parent")]
     assert not os.path.exists(os.path.join(dest, "up.txt"))
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001, scratch):
+    from sedimento.jobs import streams
+
+    for name in ("result_rows", "sheet_headers", "archive_members"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.silver_stream_ingest, streams.archive_stream_expand):
+        one, many = (sorted(map(str, job(spark, d).collect())) for d in (sf001, scratch))
+        assert one and one == many
