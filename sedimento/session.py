@@ -9,6 +9,7 @@ a local-mode session without that setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -94,5 +95,12 @@ def ship_code() -> None:
 
 
 def local_path(path: str) -> str:
-    """A path usable by Python file IO on executors (a ``file:`` URI without its scheme)."""
-    return path.removeprefix("file://").removeprefix("file:")
+    """A path usable by Python file IO on executors (a ``file:`` URI without its scheme).
+
+    Raises for any other scheme: Python would take ``hdfs://...`` for a
+    relative folder name and write to the machine's own disk.
+    """
+    bare = path.removeprefix("file://").removeprefix("file:")
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", bare):
+        raise ValueError(f"files can only be written through a mounted path, not {path}")
+    return bare

@@ -146,13 +146,84 @@ def test_land_folder_fetches_expands_and_reruns_as_no_op(spark, scratch):
     assert actions == {"a.json": ("fetch", True), "b 1.ZIP": ("fetch", False), "c.xlsx": ("skip", False)}
     assert {r["name"]: r["status"] for r in first.fetched.collect()} == {"a.json": "landed", "b 1.ZIP": "landed"}
     assert [r["dest_path"] for r in first.expanded.collect()] == ["bronze/b 1/D/x.csv"]
-    assert not os.path.exists(os.path.join(bronze, ".a.json.part"))
+    with open(os.path.join(bronze, "a.json"), "rb") as fh:
+        assert fh.read() == b"[]"
+    # The earlier run's partial file is reported and left alone; this run leaves none of its own.
+    assert [f for f in os.listdir(bronze) if f.endswith(".part")] == [".a.json.part"]
     assert not os.path.exists(os.path.join(scratch, "evil"))
     second = land_folder(spark, manifest, bronze, policy)
     assert {r["action"] for r in second.actions.collect()} == {"skip"}
     assert second.fetched.count() == 0 and second.expanded.count() == 0
 
 
+def test_landing_finishes_an_archive_stopped_between_two_members(spark, scratch):
+    from sedimento.plans.landing import land_folder
+
+    bronze = os.path.join(scratch, "bronze")
+    os.makedirs(os.path.join(bronze, "m"))
+    make_zip(os.path.join(bronze, "m.zip"), [("a.csv", b"1\n"), ("b.csv", b"2\n")])
+    with open(os.path.join(bronze, "m", "a.csv"), "wb") as fh:
+        fh.write(b"1\n")
+    manifest = landing.source_manifest(spark, [("m.zip", "file:///nowhere/m.zip")])
+    first = land_folder(spark, manifest, bronze)
+    assert [r["action"] for r in first.actions.collect()] == ["extract"]
+    assert sorted(os.listdir(os.path.join(bronze, "m"))) == ["a.csv", "b.csv"]
+    second = land_folder(spark, manifest, bronze)
+    assert [r["action"] for r in second.actions.collect()] == ["skip"] and second.expanded.count() == 0
+
+
+def test_a_member_file_cut_short_is_reported_and_not_replaced(scratch):
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "wb") as fh:
+        fh.write(b"1;")
+    with pytest.raises(archives.MemberConflictError):
+        archives._land_file(path, io.BytesIO(b"1;2\n"), 4)
+    with open(path, "rb") as fh:
+        assert fh.read() == b"1;"
+    assert os.listdir(scratch) == ["a.csv"]
+
+
+def test_two_attempts_at_one_download_do_not_mix(scratch):
+    target = os.path.join(scratch, "x.bin")
+    policy = fetch.FetchPolicy(retries=0, backoff=0)
+
+    class Overtaken(io.BytesIO):
+        """A body during which a second attempt downloads the same source and lands it."""
+
+        headers = {"Content-Length": "6"}
+
+        def read(self, size=-1):
+            if not os.path.exists(target):
+                fetch.download("http://h/x", target, policy, _Flaky(0, b"abcdef"))
+            return super().read(size)
+
+    with pytest.raises(FileExistsError):
+        fetch.download("http://h/x", target, policy, lambda url, policy: Overtaken(b"abcdef"))
+    with open(target, "rb") as fh:
+        assert fh.read() == b"abcdef"
+    assert os.listdir(scratch) == ["x.bin"]
+
+
+def test_unanswered_name_lookups_are_retried_and_unknown_names_are_not():
+    import socket
+
+    def failure(code):
+        return urllib.error.URLError(socket.gaierror(code, "lookup"))
+
+    assert fetch._transient(failure(socket.EAI_AGAIN)) and not fetch._transient(failure(socket.EAI_NONAME))
+    assert fetch._never_resolves("https://dados.exemplo.invalid/a.zip") and not fetch._never_resolves("https://a.org/b")
+
+
+def test_paths_that_python_cannot_write_are_refused(spark):
+    from sedimento.plans.landing import land_folder
+    from sedimento.session import local_path
+
+    assert local_path("file:///data/bronze") == "/data/bronze" and local_path("/data/a b") == "/data/a b"
+    manifest = landing.source_manifest(spark, [("a.json", "file:///nowhere/a.json")])
+    with pytest.raises(ValueError):
+        land_folder(spark, manifest, "hdfs://store/bronze")
+
+
 def test_xlsx_dates_read_as_iso_text(spark, scratch):
     folder = os.path.join(scratch, "dates")
     os.makedirs(folder)
