@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sedimento.functions import to_bigint
 from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, as_bigint, as_double, code, is_number, trim
 from sedimento.operators import clean, dedup, profile, quality, summary
-from sedimento.sources.tables import read_table, spread
+from sedimento.sources.tables import read_table
 from sedimento.spec import LITERACY
 
 SPEC = LITERACY
@@ -24,7 +24,7 @@ def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_rows(spark: SparkSession, tables_dir: str, null_text: str | None = None) -> DataFrame:
     """Input rows with cleaned key columns, plus the order columns."""
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS), ORDER)
+    rows = result_rows(spark, tables_dir).select(*ORDER, *KEYS)
     return clean.clean_keys(rows, SPEC, null_text=null_text)
 
 
@@ -35,28 +35,28 @@ def silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:
     """First row per cleaned key with the given cleaned payload columns."""
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS]), ORDER)
+    rows = result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS])
     return dedup.first_per_key(clean.clean_rows(rows, SPEC), KEYS, ORDER, payload)
 
 
 def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns), ORDER)
+    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns)
     return clean.coerce_integer(rows, SPEC.integer_columns)
 
 
 def normalize_text_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns), ORDER)
+    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.text_key_columns)
     return clean.normalize_text_keys(rows, SPEC.code_columns, SPEC.text_key_columns)
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures), ORDER)
+    rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.measures)
     return clean.coerce_numeric(rows, SPEC.measures)
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a workbook restates for a year other than its edition year."""
-    rows = spread(result_rows(spark, tables_dir).select("workbook", "row_num", "ANO"), ORDER)
+    rows = result_rows(spark, tables_dir).select("workbook", "row_num", "ANO")
     edition = F.regexp_extract("workbook", EDITION_PATTERN, 1)
     out = rows.select(
         "workbook",
@@ -74,14 +74,14 @@ def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparseable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = spread(result_rows(spark, tables_dir).select(*SPEC.integer_columns, *SPEC.measures))
+    rows = result_rows(spark, tables_dir).select(*SPEC.integer_columns, *SPEC.measures)
     return profile.unparseable_values(rows, SPEC.integer_columns, SPEC.measures)
 
 
 def mixed_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = result_rows(spark, tables_dir)
     columns = [c for c in rows.columns if c not in ORDER]
-    return profile.mixed_type_profile(spread(rows.select(*columns)), columns)
+    return profile.mixed_type_profile(rows.select(*columns), columns)
 
 
 def key_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,16 @@ from sedimento.streaming import archive_stream, silver_stream
 SPEC = LITERACY
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A stored table, one file or a folder of files, read as a file stream of one file per batch."""
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType, batch_files: int = 100
+) -> DataFrame:
+    """A stored table, one file or a folder of files, read as a file stream.
+
+    Each batch merges into the whole result so far, so ``batch_files``, the
+    most files in a batch, trades delay against repeated merges.
+    """
     path = table_path(tables_dir, name)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
     if any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles()):
         # A stream reads folders, so a table of one file is picked by its name.
         return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -32,9 +38,10 @@ def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``result_rows`` into silver until all landed rows are in; return the stored keys."""
     schema = read_table(spark, tables_dir, "result_rows").schema
     source = table_stream(spark, tables_dir, "result_rows", schema)
-    headers = read_table(spark, tables_dir, "sheet_headers")
     root = run_folder(spark, "silver_stream_ingest")
-    q = silver_stream.start_silver_stream(spark, source, headers, SPEC, f"{root}/warehouse", f"{root}/checkpoint")
+    q = silver_stream.start_silver_stream(
+        spark, source, lambda: read_table(spark, tables_dir, "sheet_headers"), SPEC, f"{root}/warehouse", f"{root}/checkpoint"
+    )
     q.awaitTermination()
     state = silver_stream.stream_state(f"{root}/checkpoint")
     stored = catalog.read_published(spark, state["version"], StructType.fromJson(json.loads(state["schema"])))

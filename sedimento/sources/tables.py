@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -15,19 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
-    """Give per-row work at least one task per core.
-
-    A few large files can scan as fewer partitions than the cluster has cores
-    (a Parquet row group is never split).  Only then are the rows spread over
-    ``min_partitions`` tasks (default: the session's default parallelism),
-    hashed on the near-unique columns ``by`` (round-robin without them); a
-    scan that is already wide is returned unchanged, so large inputs pay no
-    extra shuffle.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, F.xxhash64(*by)) if by else df.repartition(n)

@@ -10,6 +10,10 @@ the rows.
 Progress is kept in the stream checkpoint.  A batch replayed after a stop is
 merged again (a no-op) and its DQ rows are appended only if they are not
 already in the DQ table, so a restart neither loses nor repeats rows.
+
+The published columns come from the workbooks' headers, which are read anew for
+every batch.  A batch with rows of a workbook whose headers have not arrived
+fails, since its columns are not known; it is taken up again by the next start.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +31,7 @@ from pyspark.sql.types import StructType
 from sedimento.operators.clean import run_instant
 from sedimento.plans import catalog
 from sedimento.plans.merge import merge_silver
-from sedimento.plans.silver import Published, plan_silver, publish
+from sedimento.plans.silver import Published, check_inputs, plan_silver, publish
 from sedimento.session import local_path
 from sedimento.spec import TableSpec
 
@@ -77,7 +82,9 @@ class _State:
         self._write_new(f"done-{batch_id:012d}.json", state)
 
 
-def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, warehouse: str, state_dir: str):
+def _batch_handler(
+    spark: SparkSession, read_headers: Callable[[], DataFrame], spec: TableSpec, warehouse: str, state_dir: str
+):
     state = _State(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +92,10 @@ def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, war
         if s.get("done", -1) >= batch_id:
             return
         at = state.pending_at(batch_id)
-        batch_headers = headers.join(batch.select("workbook").distinct(), "workbook", "left_semi")
+        headers = read_headers()
+        workbooks = batch.select("workbook").distinct()
+        check_inputs(workbooks, headers)
+        batch_headers = headers.join(workbooks, "workbook", "left_semi")
         if "version" not in s:
             build = plan_silver(batch, batch_headers, spec, at=at, lineage=True)
             published = publish(spark, build, warehouse, replay_safe=True)
@@ -104,16 +114,19 @@ def _batch_handler(spark: SparkSession, headers: DataFrame, spec: TableSpec, war
 def start_silver_stream(
     spark: SparkSession,
     source: DataFrame,
-    headers: DataFrame,
+    read_headers: Callable[[], DataFrame],
     spec: TableSpec,
     warehouse: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start ingesting the streaming frame ``source`` (decoded workbook rows) into silver."""
-    writer = source.writeStream.foreachBatch(_batch_handler(spark, headers, spec, warehouse, checkpoint)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Start ingesting the streaming frame ``source`` (decoded workbook rows) into silver.
+
+    ``read_headers`` returns the header cells known at the time of the call.
+    """
+    writer = source.writeStream.foreachBatch(
+        _batch_handler(spark, read_headers, spec, warehouse, checkpoint)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

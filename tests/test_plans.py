@@ -23,7 +23,7 @@ def test_silver_build_stays_in_the_jvm_with_one_key_shuffle(spark, sf01):
 def test_key_jobs_read_only_the_columns_they_use(spark, sf01):
     plan = plan_text(results.rows_per_year(spark, sf01))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
-    assert sorted(f.split(":")[0] for f in schema.split(",")) == sorted(["workbook", "row_num", "ANO", "CO_MUNICIPIO", "NO_TP_REDE"])
+    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["ANO", "CO_MUNICIPIO", "NO_TP_REDE"]
     assert "Python" not in plan
 
 

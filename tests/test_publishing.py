@@ -91,7 +91,7 @@ def test_stream_equals_batch_and_survives_restart(spark, sf01, scratch):
 
     def run():
         source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        silver_stream.start_silver_stream(spark, source, heads, LITERACY, warehouse, checkpoint).awaitTermination()
+        silver_stream.start_silver_stream(spark, source, lambda: heads, LITERACY, warehouse, checkpoint).awaitTermination()
 
     run()
     for i in (3, 1):
@@ -166,7 +166,7 @@ def test_stream_resumes_after_a_failed_batch(spark, sf001, scratch, monkeypatch)
 
     def run():
         source = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        silver_stream.start_silver_stream(spark, source, heads, LITERACY, warehouse, checkpoint).awaitTermination()
+        silver_stream.start_silver_stream(spark, source, lambda: heads, LITERACY, warehouse, checkpoint).awaitTermination()
 
     monkeypatch.setattr(stream_module.catalog, "append_dq", append_then_fail)
     with pytest.raises(Exception):
@@ -241,3 +241,31 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, sf001, scratch):
     for job in (streams.silver_stream_ingest, streams.archive_stream_expand):
         one, many = (sorted(map(str, job(spark, d).collect())) for d in (sf001, scratch))
         assert one and one == many
+
+
+def test_stream_batch_waits_for_the_headers_of_its_workbooks(spark, scratch):
+    import json
+
+    import pytest
+    from pyspark.sql.types import StructType
+
+    columns = "workbook string, row_num bigint, ANO string, CO_MUNICIPIO string, NO_TP_REDE string, TX_OBSERVACAO string"
+    head = "workbook string, col_num bigint, header string"
+    names = ["ANO", "CO_MUNICIPIO", "NO_TP_REDE", "TX_OBSERVACAO"]
+    spark.createDataFrame([("b.xlsx", 3, "2023", "1", "Total", "kept")], columns).write.parquet(f"{scratch}/rows")
+    spark.createDataFrame([("a.xlsx", 1, "ANO")], head).write.parquet(f"{scratch}/heads")
+
+    def run():
+        source = spark.readStream.schema(columns).parquet(f"{scratch}/rows")
+        silver_stream.start_silver_stream(
+            spark, source, lambda: spark.read.parquet(f"{scratch}/heads"), LITERACY, f"{scratch}/wh", f"{scratch}/ckpt"
+        ).awaitTermination()
+
+    with pytest.raises(Exception, match="b.xlsx"):
+        run()
+    late = [("b.xlsx", i + 1, n) for i, n in enumerate(names)]
+    spark.createDataFrame(late, head).write.mode("append").parquet(f"{scratch}/heads")
+    run()
+    state = silver_stream.stream_state(f"{scratch}/ckpt")
+    stored = catalog.read_published(spark, state["version"], StructType.fromJson(json.loads(state["schema"])))
+    assert [r["TX_OBSERVACAO"] for r in stored.collect()] == ["kept"]
