@@ -2,14 +2,17 @@
 
 A document is the set of its 5-word shingles, sketched by 128 minwise tokens of
 one byte.  Each of several independent trees sends a document down a path of
-chosen tokens: documents that agree on them meet in a node.  A node with few
-documents is compared exhaustively; a larger one branches again by the next
-token.  Links are then confirmed on the full shingle sets, and linked documents
-form components.
-
-Two documents with Jaccard similarity ``s`` meet in a node of depth ``d`` with
-probability ``s ** d``, so 20 trees of depth 4 miss a pair of similarity 0.85
-with probability below 1e-6.
+chosen tokens: documents that agree on them meet in a node, where all are compared.
+Links are then confirmed on the full shingle sets, and linked documents form
+components.
+
+Two documents with Jaccard similarity ``s`` agree on 4 tokens with probability
+``s ** 4``, so 20 trees miss a pair of similarity 0.85 with probability below 1e-6.
+A crowded node, in a large group of copies or of texts that share a template, is
+only searched in part at first.  Its members meet again in a second round, with new
+tokens.  By then most copies are in one component and need no comparison with each
+other.  Where many different texts still meet, a node branches in several
+directions at once, so that no pair gets lost however deep the tree becomes.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +35,15 @@ from sedimento.sources.tables import read_table
 
 SHINGLE = 5
 TOKENS = 128
-FINE_TOKENS = 512  # of documents that have a similar partner, for the second round
-TREES = 20
+FINE_TOKENS = 512  # of documents that may have a similar partner, for the second round
 DEPTH = 4
 DEEPEST = 32
-CROWDED = 4096  # a node with more members branches again before it reaches a task
+MISSED = 1e-6  # chance that all trees miss a pair of the similarity asked for
+LOST = 0.03  # chance that a pair gets lost below a node that branches again
+CROWDED = 4096  # members of a node that one task compares with each other
+FIRST = 256  # the same in the first round: small parts, so that copies find other partners in every tree
 MOST_SENT = 1_000_000  # rows of 8 to 32 bytes that are broadcast instead of moving all texts
-SMALL = 256  # a node with no more members is compared exhaustively
+SMALL = 32  # members that are compared in one step
 # Share of equal tokens that a pair needs to be confirmed: 3.4 standard errors
 # below the similarity asked for.
 SLACK = 3.4
@@ -60,22 +66,22 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
-def _sketches(sets: list[np.ndarray], tokens: int) -> np.ndarray:
-    """The low byte of the least hash of each set under each of ``tokens`` hash functions."""
+def _sketches(sets: list[np.ndarray], tokens: int, skip: int = 0) -> np.ndarray:
+    """The low byte of the least hash of each set under each of ``tokens`` hash functions, after the first ``skip``."""
     sizes = np.array([len(s) for s in sets])
     out = np.zeros((len(sets), tokens), np.uint8)
     filled = np.flatnonzero(sizes)
     if len(filled):
         values = np.concatenate([sets[i] for i in filled])
         starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]])
-        seeds = mixed(np.arange(1, tokens + 1, dtype=np.uint64)) | np.uint64(1)
+        seeds = mixed(np.arange(skip + 1, skip + tokens + 1, dtype=np.uint64)) | np.uint64(1)
         for t in range(tokens):
             least = np.minimum.reduceat((values ^ (seeds[t] >> np.uint64(7))) * seeds[t], starts)
             out[filled, t] = (mixed(least) & np.uint64(255)).astype(np.uint8)
     return out
 
 
-def sketched(docs: DataFrame, text: str, keys: str, tokens: int = TOKENS) -> DataFrame:
+def sketched(docs: DataFrame, text: str, keys: str, tokens: int = TOKENS, skip: int = 0) -> DataFrame:
     """Replace the text column, which comes last, by ``n_shingles, set_id, sketch``; ``keys`` is the DDL of the others."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +92,7 @@ def sketched(docs: DataFrame, text: str, keys: str, tokens: int = TOKENS) -> Dat
                 columns = [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(ids, pa.binary()),
-                    pa.array([s.tobytes() for s in _sketches(sets, tokens)], pa.binary()),
+                    pa.array([s.tobytes() for s in _sketches(sets, tokens, skip)], pa.binary()),
                 ]
                 names = [n for n in part.schema.names if n != text]
                 yield pa.RecordBatch.from_arrays(
@@ -96,62 +102,110 @@ def sketched(docs: DataFrame, text: str, keys: str, tokens: int = TOKENS) -> Dat
     return map_arrow(docs, task, f"{keys}, n_shingles bigint, set_id binary, sketch binary")
 
 
-def _path(depth: int, step: int) -> Column:
-    """Key of a document's node after ``step`` more tokens; each tree takes them in an order of its own."""
-    place = lambda j: f"cast((tree * 7 + {j} * (2 * tree + 37)) % {TOKENS} as int) + 1"
-    picks = [F.expr(f"substring(sketch, {place(j)}, 1)") for j in range(depth, depth + step)]
-    return F.xxhash64("tree", "node", *picks)
+def _branches(percent: int, missed: float) -> int:
+    """In how many directions to go by ``DEPTH`` tokens each, to miss a pair of similarity ``percent`` / 100 with a chance below ``missed``."""
+    return ceil(log(missed) / log(1 - (1 - LOST) * (percent / 100) ** DEPTH))
+
 
+def _path(level: int, tokens: int) -> Column:
+    """Key of a document's node after ``DEPTH`` more of its ``tokens``; each tree takes others."""
+    if level:
+        place = lambda j: f"pmod(xxhash64(tree, {level}, {j}), {tokens})"
+    else:
+        place = lambda j: f"(tree * {DEPTH} + {j} * (1 + tree * {DEPTH} div {tokens})) % {tokens}"
+    picks = [F.expr(f"substring(sketch, cast({place(j)} as int) + 1, 1)") for j in range(DEPTH)]
+    return F.xxhash64("tree", "node", *picks)
 
-def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
-    """Send ``set_id, sketch, joined`` down the trees.
 
-    Gives the rows of nodes that one task can hold, and those of nodes that are
-    crowded even at the deepest level (None if there are none).
+def _planted(sets: DataFrame, trees: int) -> DataFrame:
+    """``set_id, sketch, joined`` at the root of every tree."""
+    tree = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(trees - 1).cast("bigint")))
+    return sets.select("set_id", "sketch", "joined", tree.alias("tree"), F.lit(0).cast("bigint").alias("node"))
+
+
+def _crowded(rows: DataFrame, most: int) -> DataFrame | None:
+    """``node, n`` of the nodes with more than ``most`` members (None if there are none)."""
+    found = stored(rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > most), "crowded-nodes")
+    return None if found.isEmpty() else broadcast_if_small(found, MOST_SENT)
+
+
+def _first_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes that one task can hold, and the ``set_id`` of all members of crowded ones, which are cut at random here."""
+    rows = _planted(sets, trees).withColumn("node", _path(0, TOKENS))
+    crowded = _crowded(rows, FIRST)
+    if crowded is None:
+        return rows, None
+    part = F.pmod(F.xxhash64("set_id", "tree"), F.ceil(F.col("n") / FIRST))
+    cut = rows.join(crowded, "node", "left").withColumn("node", F.when(F.col("n").isNull(), F.col("node")).otherwise(F.xxhash64("node", part)))
+    return cut.select(rows.columns), rows.join(crowded, "node", "left_semi").select("set_id").distinct()
+
+
+def _all_nodes(sets: DataFrame, trees: int, branches: int) -> DataFrame:
+    """Nodes that one task can hold, in which all similar sets with different ``joined`` meet."""
+    rows, ready = _planted(sets, trees), []
+    for level in range(DEEPEST // DEPTH):
+        rows = rows.withColumn("node", _path(level, FINE_TOKENS))
+        names, crowded = rows.columns, _crowded(rows, CROWDED)
+        if crowded is None:
+            return reduce(DataFrame.unionByName, [*ready, rows])
+        ready.append(rows.join(crowded, "node", "left_anti").select(names))
+        rows = stored(rows.join(crowded, "node", "left_semi").select(names), "crowded-rows")
+        # A node of one component has nothing left to link.
+        sizes = rows.groupBy("node", "joined").count().groupBy("node")
+        sizes = sizes.agg(F.sum("count").alias("n"), F.max(F.struct("count", "joined")).alias("most")).where("n > most.count")
+        rows = rows.join(broadcast_if_small(stored(sizes, "crowded-nodes"), MOST_SENT), "node")
+        few = F.col("n") - F.col("most.count") <= CROWDED
+        last = level == DEEPEST // DEPTH - 1
+        ready.append(_blocks(rows if last else rows.where(few), few).select(names))
+        ways = F.explode(F.sequence(F.lit(0), F.lit(branches - 1)))
+        rows = rows.where(~few).withColumn("way", ways).withColumn("tree", F.col("tree") * branches + F.col("way")).select(names)
+    return reduce(DataFrame.unionByName, ready)
+
+
+def _blocks(rows: DataFrame, few: Column) -> DataFrame:
+    """Cut crowded nodes into blocks in which all members of different components meet.
+
+    With ``few`` members outside its largest component, a node is cut along that one, and
+    the others go to every block; else any two parts of it meet in a block.
     """
-    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    rows = sets.select("set_id", "sketch", "joined", tree.alias("tree"), F.lit(0).cast("bigint").alias("node"))
-    calm, depth = [], 0
-    while depth < DEEPEST:
-        rows = rows.withColumn("node", _path(depth, DEPTH))
-        depth += DEPTH
-        crowded = stored(rows.groupBy("node").count().where(F.col("count") > CROWDED).select("node"), "crowded-nodes")
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, [*calm, rows]), None
-        calm.append(rows.join(crowded, "node", "left_anti").select(rows.columns))
-        rows = stored(rows.join(crowded, "node", "left_semi").select(rows.columns), "crowded-rows")
-    return reduce(DataFrame.unionByName, calm), rows
-
-
-def _leaves(node: int, sketch: np.ndarray) -> Iterator[np.ndarray]:
-    """Branch a node's members by further tokens until at most ``SMALL`` are together, or all tokens agree."""
-    tokens = sketch.shape[1]
-    order = np.random.default_rng(node & 0xFFFFFFFF).permutation(tokens)
-    todo = [(np.arange(len(sketch)), 0)]
-    while todo:
-        members, used = todo.pop()
-        if len(members) <= SMALL or used == tokens:
-            yield members
-            continue
-        token = sketch[members, order[used]]
-        by_token = np.argsort(token, kind="stable")
-        cuts = np.flatnonzero(np.diff(token[by_token])) + 1
-        todo += [(run, used + 1) for run in np.split(members[by_token], cuts) if len(run) > 1]
-
-
-def _pairs(sketch: np.ndarray, joined: np.ndarray | None, least_equal: int) -> tuple[np.ndarray, np.ndarray]:
-    """Similar members of a leaf: each one's most similar partner, or with ``joined`` all pairs across components."""
-    if len(sketch) > SMALL:  # equal sketches: the first links all
-        near = np.arange(1, len(sketch))
-        near = near if joined is None else near[joined[1:] != joined[0]]
-        return np.zeros(len(near), np.int64), near
-    equal = (sketch[:, None] == sketch[None]).sum(axis=2)
-    if joined is not None:
-        return np.nonzero(np.triu(equal >= least_equal, 1) & (joined[:, None] != joined))
-    np.fill_diagonal(equal, -1)
-    best = equal.argmax(axis=1)
-    near = np.flatnonzero(equal[np.arange(len(best)), best] >= least_equal)
-    return near, best[near]
+    parts = F.ceil(F.when(few, F.col("most.count")).otherwise(F.col("n")) / CROWDED)
+    own, each = F.pmod(F.xxhash64("set_id"), parts), F.sequence(F.lit(0).cast("bigint"), parts - 1)
+    block = (
+        F.when(few & (F.col("joined") == F.col("most.joined")), F.array(own)).when(few, each)
+        .otherwise(F.transform(each, lambda other: F.least(own, other) * parts + F.greatest(own, other)))
+    )
+    return rows.withColumn("block", F.explode(block)).withColumn("node", F.xxhash64("node", "block"))
+
+
+def _equal(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many tokens each sketch of ``one`` shares with each of ``two``."""
+    if len(two) <= SMALL:
+        return (one[:, None] == two[None]).sum(axis=2)
+    out, columns = np.zeros((len(one), len(two)), np.uint16), np.ascontiguousarray(two.T)
+    for start in range(0, len(columns), 128):
+        part = np.zeros(out.shape, np.uint8)
+        for t in range(start, min(start + 128, len(columns))):
+            part += (one[:, t, None] == columns[t]).view(np.uint8)
+        out += part
+    return out
+
+
+def _pairs(sketch: np.ndarray, joined: np.ndarray | None, least_equal: int) -> Iterator[tuple[int, int]]:
+    """Similar members of a node: each one's most similar partner, or with ``joined`` all pairs across components."""
+    if joined is not None and (joined == joined[0]).all():
+        return
+    for start in range(0, len(sketch), 256):
+        some = sketch[start : start + 256]
+        at = np.arange(len(some))
+        if joined is None:
+            equal = _equal(some, sketch)
+            equal[at, start + at] = 0
+            best = equal.argmax(axis=1)
+            near = at[equal[at, best] >= least_equal]
+            yield from zip((start + near).tolist(), best[near].tolist(), strict=True)
+        else:
+            i, j = np.nonzero((_equal(some, sketch[start:]) >= least_equal) & (joined[start + at][:, None] != joined[start:]))
+            yield from zip((start + i[i < j]).tolist(), (start + j[i < j]).tolist(), strict=True)
 
 
 def _least_equal(percent: int, tokens: int) -> int:
@@ -160,7 +214,7 @@ def _least_equal(percent: int, tokens: int) -> int:
     return int(tokens * equal - SLACK * (tokens * equal * (1 - equal)) ** 0.5)
 
 
-def _candidates(sets: DataFrame, trees: int, least_equal: int, across: bool) -> DataFrame:
+def _candidates(nodes: DataFrame, least_equal: int, across: bool) -> DataFrame:
     """Distinct pairs ``a < b`` of sets that meet in a node and share at least ``least_equal`` tokens.
 
     ``across``: all pairs of sets with different ``joined``, else each set's most similar partners.
@@ -175,26 +229,17 @@ def _candidates(sets: DataFrame, trees: int, least_equal: int, across: bool) ->
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]])
         found = set()
         for k in np.flatnonzero(np.diff(cuts) > 1):
-            for leaf in _leaves(int(node[cuts[k]]), sketch[cuts[k] : cuts[k + 1]]):
-                leaf = leaf + cuts[k]
-                for i, j in zip(*_pairs(sketch[leaf], joined[leaf] if across else None, least_equal), strict=True):
-                    one, two = ids[leaf[i]], ids[leaf[j]]
-                    found.add((one, two) if one < two else (two, one))
+            node = slice(cuts[k], cuts[k + 1])
+            for i, j in _pairs(sketch[node], joined[node] if across else None, least_equal):
+                one, two = ids[cuts[k] + i], ids[cuts[k] + j]
+                found.add((one, two) if one < two else (two, one))
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(compared, whole_groups(batches, "node"))
 
-    calm, crowded = _nodes(sets, trees)
-    by_node = calm.select("node", "set_id", "sketch", "joined").repartition("node").sortWithinPartitions("node")
-    pairs = map_arrow(by_node, task, "a binary, b binary")
-    if crowded is not None:
-        # These agree on DEEPEST tokens: one hub per node and tree links them.
-        hubs = crowded.groupBy("node").agg(F.min(F.struct("set_id", "joined")).alias("hub"))
-        others = crowded.join(hubs, "node").where("hub.set_id < set_id")
-        others = others.where("hub.joined != joined") if across else others
-        pairs = pairs.unionByName(others.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")))
-    return pairs.distinct()
+    by_node = nodes.select("node", "set_id", "sketch", "joined").repartition("node").sortWithinPartitions("node")
+    return map_arrow(by_node, task, "a binary, b binary").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -220,7 +265,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_arrow(both, task, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, trees: int = TREES) -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, trees: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, row_key, n_shingles, component_id, kept``.
 
     Documents whose shingle sets have a Jaccard similarity of at least
@@ -231,8 +276,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Null and empty texts, and texts without words, have no shingles and are
     linked with nothing.  Repeated rows get equal results.  A row without an id
     takes the least id of its component, and is kept only if no row there has
-    one.  Only the two named columns are read.
+    one.  Only the two named columns are read.  ``trees`` are as many as ``MISSED`` asks for by default.
     """
+    trees = trees or _branches(percent, MISSED)
     docs = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(sketched(docs, "text", f"doc_id {kind}, row_key bigint"), "sketches")
@@ -240,17 +286,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     sketches = sets.agg(F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"))
     nearest = sketches.withColumn("joined", F.lit(None).cast("binary"))
-    nearest = stored(_candidates(nearest, trees, _least_equal(percent, TOKENS), across=False), "candidates")
+    nodes, crowd = _first_nodes(nearest, trees)
+    nearest = stored(_candidates(nodes, _least_equal(percent, TOKENS), across=False), "candidates")
 
-    ends = nearest.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    ends = nearest.select(F.explode(F.array("a", "b")).alias("set_id"))
+    ends = (ends if crowd is None else ends.unionByName(crowd)).distinct()
     partnered = stored(sketches.select("set_id", "row_key").join(ends, "set_id"), "partnered")
     texts = docs.select("row_key", "text").join(broadcast_if_small(partnered.select("set_id", "row_key"), MOST_SENT), "row_key")
     texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
     groups = components(_confirmed(nearest, texts, percent))
 
-    fine = sketched(texts.select(F.col("set_id").alias("node"), "text"), "text", "node binary", FINE_TOKENS)
+    fine = sketched(texts.select(F.col("set_id").alias("node"), "text"), "text", "node binary", FINE_TOKENS, skip=TOKENS)
     rest = fine.join(groups, "node", "left").select("set_id", "sketch", F.coalesce("least", "set_id").alias("joined"))
-    rest = stored(_candidates(rest, trees, _least_equal(percent, FINE_TOKENS), across=True), "candidates")
+    rest = stored(rest, "sketches")
+    nodes = _all_nodes(rest, trees, _branches(percent, LOST))
+    rest = stored(_candidates(nodes, _least_equal(percent, FINE_TOKENS), across=True), "candidates")
     links = _confirmed(rest, texts, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(links)
 
