@@ -6,10 +6,11 @@ repeat, and every word under a repeat goes.
 
 Each window has an anchor: the least hash of the 4-word runs in it.  Equal windows have
 equal anchors, and neighbouring windows mostly share one, so windows travel to the
-task of their anchor in blocks, as four bytes each.  Before that, each task drops
+task of their anchor in blocks, as eight bytes each.  Before that, each task drops
 the windows that it has itself seen earlier.  A passage that stands in a third of all
 documents therefore reaches its anchor's task once per block of text read, not once
-per document.
+per document.  The windows at its edges differ from text to text but share an anchor:
+a crowded anchor, known from a sample, is split by the windows' hashes over several tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from sedimento.llm.words import mixed, windows, within_row, words_of
 from sedimento.sources.tables import read_table
 
 GRAM = 4
+CROWDED = 1 << 22  # windows of an anchor that one task compares
+SAMPLE = 64  # one in so many documents is read to find crowded anchors
 _LAST = 2**63 - 1  # place of rows without an id: after all others
 _RUNS = "place bigint, row_key bigint, start int, n int"
 
@@ -71,8 +74,13 @@ def _owners(place: np.ndarray, key: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((np.diff(place) != 0) | (np.diff(key) != 0))]) if len(place) else place
 
 
-def _blocks(docs: DataFrame, size: int) -> DataFrame:
-    """Windows by anchor: ``_RUNS`` and the windows' hashes, which are null for repeats already found."""
+def _blocks(docs: DataFrame, size: int, crowded: dict[int, int]) -> DataFrame:
+    """Windows by anchor: ``_RUNS`` and the windows' hashes, which are null for repeats already found.
+
+    ``crowded`` tells into how many parts to split an anchor.
+    """
+    split = np.array(sorted(crowded), np.int64)
+    parts = np.array([crowded[a] for a in split.tolist()], np.uint64)
 
     def block(part: pa.RecordBatch) -> pa.RecordBatch:
         place, key = (part.column(c).to_numpy() for c in ("place", "row_key"))
@@ -82,11 +90,14 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
         at = np.arange(len(words.row)) - words.first()[words.row]
         inside = np.flatnonzero(within_row(words.row, size))
         whole, anchor = (x[inside] for x in _windows(words.hash, size)) if len(inside) else (np.zeros(0, np.uint64),) * 2
+        if len(split) and len(anchor):
+            place_of = np.minimum(np.searchsorted(split, anchor.astype(np.int64)), len(split) - 1)
+            anchor = np.where(split[place_of] == anchor.astype(np.int64), mixed(anchor + whole % parts[place_of]), anchor)
         row, at = words.row[inside], at[inside]
         repeat = _repeats(whole, _owners(place, key)[row], at) if len(row) else np.zeros(0, bool)
         start, n = _runs(row, np.where(repeat, np.uint64(0), anchor), repeat, at - np.arange(len(at)))
-        low = whole.astype(np.uint32).tobytes()
-        packed = [None if r else low[4 * s : 4 * (s + m)] for r, s, m in zip(repeat[start].tolist(), start.tolist(), n.tolist(), strict=True)]
+        packed = whole.tobytes()
+        packed = [None if r else packed[8 * s : 8 * (s + m)] for r, s, m in zip(repeat[start].tolist(), start.tolist(), n.tolist(), strict=True)]
         # Repeats need no comparison: they go anywhere, evenly.
         anchors = np.where(repeat[start], mixed(key[row[start]].astype(np.uint64) + start.astype(np.uint64)), anchor[start])
         columns = [anchors.astype(np.int64), place[row[start]], key[row[start]], at[start].astype(np.int32), n.astype(np.int32)]
@@ -102,6 +113,13 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
     return map_arrow(docs, task, f"anchor bigint, {_RUNS}, windows binary")
 
 
+def _crowded(docs: DataFrame, size: int) -> dict[int, int]:
+    """Anchors with more than about ``CROWDED`` windows, and into how many parts to split each."""
+    windows_of = _blocks(docs.where(F.pmod("row_key", F.lit(SAMPLE)) == 0), size, {}).where("windows is not null")
+    found = windows_of.groupBy("anchor").agg((F.sum("n") * SAMPLE).alias("n")).where(F.col("n") > CROWDED)
+    return {r.anchor: -(-r.n // CROWDED) for r in found.collect()}  # at most one for each CROWDED windows of the input
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the repeats among the blocks of each anchor; gives ``_RUNS`` of repeated windows."""
     for table in whole_groups(batches, "anchor"):
@@ -114,11 +132,11 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, place, key, start, n = (table.column(c).to_numpy() for c in ("anchor", "place", "row_key", "start", "n"))
         order = np.lexsort((start, key, place))
         packed = table.column("windows").to_pylist()
-        low = np.frombuffer(b"".join([packed[i] for i in order]), np.uint32).astype(np.uint64)
+        whole = np.frombuffer(b"".join([packed[i] for i in order]), np.uint64)
         anchor, place, key, start, n = (x[order] for x in (anchor, place, key, start, n))
         block = np.repeat(np.arange(len(n)), n)
         at = start[block] + np.arange(len(block)) - (np.cumsum(n) - n)[block]
-        whole = mixed(anchor.astype(np.uint64)[block] ^ (low * np.uint64(0x9E3779B97F4A7C15)))
+        whole = mixed(anchor.astype(np.uint64)[block] ^ (whole * np.uint64(0x9E3779B97F4A7C15)))
         repeat = _repeats(whole, _owners(place, key)[block], at)
         begin, length = _runs(block, repeat)
         begin, length = begin[repeat[begin]], length[repeat[begin]]
@@ -162,7 +180,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(
         F.col(doc_id).cast("bigint").alias("doc_id"), row_key(doc_id, text).alias("row_key"), F.col(text).alias("text")
     )
-    blocks = _blocks(docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("place"), "row_key", "text"), size)
+    placed = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("place"), "row_key", "text")
+    blocks = _blocks(placed, size, _crowded(placed, size))
     runs = map_arrow(blocks.repartition("anchor").sortWithinPartitions("anchor"), _compared, _RUNS)
     # A row that is repeated finds the same runs again.
     runs = runs.groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
