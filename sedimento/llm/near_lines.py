@@ -9,6 +9,9 @@ and the edit distance is verified on the text.
 Only one half of a line can hold the edit.  So lines first meet by a half that
 they share, and variants are made of the other half alone, and only where
 different lines meet.  A crowded half is split again, by the same rule.
+
+Short lines differ by one character by chance.  Of them only exact repeats go, found by
+a hash of the whole line.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_group
 from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
-LEAST = 30  # characters of a line that can be removed; shorter ones recur by chance
+LEAST = 30  # characters of a line whose near copies go; of shorter ones only exact repeats do
 CROWDED = 20_000
 MOST_SENT = 200_000  # documents with repeated lines whose line numbers are broadcast
 _WHOLE, _SHORTER = -2, -3  # kinds of variants that are no deleted place; hash(-1) equals hash(-2)
@@ -90,11 +93,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs = zip(*(part.column(c).to_pylist() for c in ("place", "row_key", "text")), strict=True)
             for place, key, text in sorted(docs, key=lambda d: d[:2]):
                 for line, found in enumerate((text or "").split("\n")):
-                    if len(found) < LEAST:
+                    if not found.strip():
                         continue
                     if seen.setdefault(found, (place, key, line)) != (place, key, line):
                         if seen[found][:2] != (place, key) or seen[found][2] < line:
                             rows.append((key ^ line, place, key, line, None))
+                    elif len(found) < LEAST:
+                        rows.append((xxhash.xxh64_intdigest(f"= {found}".encode("utf-8", "surrogatepass")) - 2**63, place, key, line, ""))
                     else:
                         rows += [(half, place, key, line, rest) for half, rest in halves(found)]
             yield _batch(rows)
@@ -150,7 +155,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     A line is earlier if its document has a smaller ``doc_id`` (a whole number), or
     if it stands before in the same document.  Lines are judged as they were in the
-    input.  Lines of fewer than ``LEAST`` characters always stay.
+    input.  Lines of fewer than ``LEAST`` characters go only if an earlier one is equal,
+    and blank lines always stay.
 
     Every row stays, a document of repeated lines alone with an empty text.  The
     column ``n_removed_lines`` is added (or replaced).  Null texts stay null, rows
