@@ -1,8 +1,9 @@
 """Secrets in texts, told from copied examples by who owns them.
 
 Patterns give candidates.  Each candidate value is hashed and counted over the
-whole corpus by distinct repositories and owners: a value that many owners have is a
-published example or a default, one that stays with few owners looks live.  Loose
+whole corpus by distinct repositories and owners: a value that many owners have, or that
+one owner has copied into many repositories, is a published example or a default.  One
+that stays with few of both looks live.  Loose
 candidates (long mixed tokens without a telling context) count as secrets only then.
 """
 
@@ -24,6 +25,7 @@ from sedimento.sources.tables import read_table
 KINDS = ("assign", "access", "hex", "token")
 LOOSE = KINDS.index("token")
 FEW_OWNERS = 2
+FEW_REPOSITORIES = 10
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -62,12 +64,12 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], spans], [*names, "spans"])
 
 
-def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text", few_owners: int = FEW_OWNERS) -> DataFrame:
+def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text", few_owners: int = FEW_OWNERS, few_repositories: int = FEW_REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``: its ``repository`` column, ``spans`` and ``live``.
 
     ``spans`` holds ``struct<start, rank, end, value>`` (code points, end
     exclusive; ``KINDS[rank]``; ``value`` is a hash), ``live`` those whose value
-    at most ``few_owners`` owners have.  Loose tokens are in ``spans`` only if live.
+    at most ``few_owners`` owners and ``few_repositories`` repositories have.  Loose tokens are in ``spans`` only if live.
     Null texts have no spans.  A null owner or repository counts as none, and
     repeated rows add no owner.
     """
@@ -84,7 +86,7 @@ def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
         F.count("*").alias("uses"), F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
     known = join_per_key(values.select("row_key", "start", "rank", "end", "value"), use, ["value"], "uses", ["row_key", "start"])
-    live = known.where(F.col("owners") <= few_owners).groupBy("row_key").agg(F.collect_set(F.struct("start", "rank", "end", "value")).alias("live"))
+    live = known.where((F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)).groupBy("row_key").agg(F.collect_set(F.struct("start", "rank", "end", "value")).alias("live"))
     joined = rows.join(live, "row_key", "left")
     none = F.array().cast("array<struct<start: int, rank: int, end: int, value: bigint>>")
     found = joined.select(F.col("repository").alias(repository), "spans", F.coalesce("live", none).alias("live"))
