@@ -278,6 +278,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     takes the least id of its component, and is kept only if no row there has
     one.  Only the two named columns are read.  ``trees`` are as many as ``MISSED`` asks for by default.
     """
+    return _grouped(docs, doc_id, text, percent, trees).drop("group")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int, trees: int | None = None) -> DataFrame:
+    """``near_duplicates`` with ``group``, a key of the component that does not need an id; null for texts without shingles."""
     trees = trees or _branches(percent, MISSED)
     docs = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -307,10 +312,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = sets.agg(F.min("doc_id").alias("first")).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     firsts = firsts.select("set_id", "first", F.coalesce("least", "set_id").alias("least"))
     of_group = firsts.groupBy("least").agg(F.min("first").alias("component_id"))
-    named = firsts.join(of_group, "least").select("set_id", "component_id")
-    columns = ["doc_id", "row_key", "n_shingles", "component_id"]
+    named = firsts.join(of_group, "least").select("set_id", "component_id", F.col("least").alias("group"))
+    columns = ["doc_id", "row_key", "n_shingles", "component_id", "group"]
     linked = rows.join(named, "set_id").select(columns)
-    alone = rows.where("set_id is null").withColumn("component_id", F.col("doc_id")).select(columns)
+    alone = rows.where("set_id is null").withColumn("component_id", F.col("doc_id")).withColumn("group", F.col("set_id")).select(columns)
     return linked.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -320,8 +325,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each component keeps its least id, with their columns unchanged."""
-    kept = stored(near_duplicates(docs).where("kept").select(F.col("row_key").alias("_kept_key")).distinct(), "kept")
-    kept = broadcast_if_small(kept, MOST_SENT)
-    return docs.join(kept, row_key("doc_id", "text") == F.col("_kept_key"), "left_semi")
+def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One row of ``docs`` for each component, that of the least id, with its columns unchanged.
+
+    Rows that repeat both id and text are one document, of which one row stays.
+    Rows without an id stay only where no row of the component has one.
+    """
+    rows = _grouped(docs, "doc_id", "text", percent).withColumn("group", F.coalesce("group", F.encode(F.col("row_key").cast("string"), "utf-8")))
+    rows = rows.groupBy("group", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "times"))
+    kept = stored(rows.groupBy("group").agg(first.alias("d")).select(F.col("d.row_key").alias("_kept_key"), "d.times"), "kept")
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        some = broadcast_if_small(some.select("_kept_key"), MOST_SENT)
+        return docs.withColumn("_row_key", row_key("doc_id", "text")).join(some, F.col("_row_key") == F.col("_kept_key"), "left_semi")
+
+    once, repeated = rows_of(kept.where("times = 1")).drop("_row_key"), kept.where("times > 1")
+    return once if repeated.isEmpty() else once.unionByName(rows_of(repeated).dropDuplicates(["_row_key"]).drop("_row_key"))
