@@ -325,7 +325,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component, that of the least id, with its columns unchanged.
 
     Rows that repeat both id and text are one document, of which one row stays.
