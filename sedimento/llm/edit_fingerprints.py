@@ -7,7 +7,10 @@ equal steps differ in few places: edit distance becomes Hamming distance.
 
 A fingerprint holds the characters seen at sampled steps, at two scales: the power
 of two below the text's length and the next one.  Texts whose lengths are within a factor of two share
-a scale.  Bands of samples find candidates, which are verified by edit distance.
+a scale.
+
+Links between texts within a few edits are found exactly, without fingerprints: of
+``k + 1`` pieces of a text, ``k`` edits leave one whole, which moves by ``k`` places at most.
 """
 
 from __future__ import annotations
@@ -17,14 +20,14 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.llm.common import map_arrow, slices, stored
 from sedimento.sources.tables import read_table
 
 SAMPLES = 64  # steps of each scale
-BANDS = 16
 _PERIOD = 1 << 12  # steps after which the random functions recur
 _LAST = 2**63 - 1
 
@@ -99,27 +102,51 @@ def fingerprinted(docs: DataFrame, text: str = "text") -> DataFrame:
     return map_arrow(docs, task, ", ".join([*fields, "fingerprint string"]))
 
 
+def _pieces(size: int, most_edits: int) -> list[tuple[int, int]]:
+    """Start and end of the ``most_edits + 1`` pieces of a text of ``size`` characters."""
+    n = most_edits + 1
+    return [(size * i // n, size * (i + 1) // n) for i in range(n)]
+
+
+def piece_keys(text: str, most_edits: int) -> tuple[set[int], set[int]]:
+    """Keys of the pieces of ``text``, and of all places in it where a piece of a text no longer than it can stand."""
+    def key(size: int, i: int, piece: str) -> int:
+        return xxhash.xxh64_intdigest(f"{size} {i} {piece}".encode("utf-8", "surrogatepass")) - 2**63
+
+    n, found = len(text), set()
+    for size in range(max(0, n - most_edits), n + 1):
+        for i, (a, b) in enumerate(_pieces(size, most_edits)):
+            for start in range(max(0, a - most_edits), min(a + most_edits, n - (b - a)) + 1):
+                found.add(key(size, i, text[start : start + b - a]))
+    return {key(n, i, text[a:b]) for i, (a, b) in enumerate(_pieces(n, most_edits))}, found
+
+
 def edit_links(docs: DataFrame, most_edits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``a, b``: documents whose texts are within ``most_edits`` edits of the least document in one of their bands.
+    """``a, b`` with ``a < b``: all pairs of different texts within ``most_edits`` edits, and every copy with the first.
 
-    A band is a set of sampled characters; documents that share one are candidates,
-    compared with the band's least id, so that a band of any size costs one comparison per
-    document.  Rows without an id are left out of links.
+    A text that several documents have is linked to others by its least id alone.  Null
+    texts count as empty; rows without an id are left out.  A text has about ``2 * most_edits ** 3``
+    keys, so this is meant for few edits.
     """
-    rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    rows = stored(fingerprinted(rows), "fingerprints")
-    scale, width = F.substring_index("fingerprint", ":", 1).cast("int"), SAMPLES // BANDS
-    samples = F.substring_index("fingerprint", ":", -1)
-
-    def band(part: int, i: Column) -> Column:
-        return F.xxhash64(scale + part, i, F.substring(samples, part * SAMPLES + 1 + i * width, F.lit(width)))
-
-    bands = F.concat(*[F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i, p=p: band(p, i)) for p in (0, 1)])
-    keyed = rows.select("id", F.explode(bands).alias("band"))
-    hubs = keyed.groupBy("band").agg(F.min("id").alias("a"))
-    pairs = keyed.join(hubs, "band").where("a < id").select("a", F.col("id").alias("b")).distinct()
-    near = pairs.join(rows.select(F.col("id").alias("a"), F.col("text").alias("x")), "a").join(rows.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
-    return near.where(F.levenshtein(F.coalesce("x", F.lit("")), F.coalesce("y", F.lit("")), most_edits) >= 0).select("a", "b").distinct()
+    rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    kind = rows.schema["id"].dataType
+    texts = stored(rows.groupBy("text").agg(F.min("id").alias("id")), "texts")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, one in enumerate(batch.column("text").to_pylist()):
+                own, places = piece_keys(one, most_edits)
+                keys = [*own, *places]
+                columns = [batch.column("id").take(pa.array([i] * len(keys))), pa.array(keys, pa.int64()), pa.array([k < len(own) for k in range(len(keys))])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "own"])
+
+    keyed = stored(map_arrow(texts, task, f"id {kind.simpleString()}, key bigint, own boolean"), "pieces")
+    own, places = keyed.where("own").select("key", F.col("id").alias("x")), keyed.where("not own").select("key", F.col("id").alias("y"))
+    pairs = own.join(places, "key").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(F.levenshtein("text_a", "text_b", most_edits) >= 0).select("a", "b")
+    copies = rows.join(texts.select("text", F.col("id").alias("a")), "text").where("a < id").select("a", F.col("id").alias("b"))
+    return near.unionByName(copies.distinct())
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
