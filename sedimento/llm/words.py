@@ -1,7 +1,7 @@
 """Vectorised words of a batch of texts.
 
-A word is a run of characters other than space and U+0009 to U+000D.  All
-functions work on the UTF-8 bytes of a whole Arrow column at once, so that no
+A word is a run of characters other than the separators, which are space and U+0009 to
+U+000D unless others are named.  All functions work on the UTF-8 bytes of a whole Arrow column at once, so that no
 Python object is made for a word.
 """
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 
 _LONG_WORD = 48
+SPACES = b" \t\n\v\f\r"
 
 
 @dataclass
@@ -52,15 +53,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of ``texts``; ``lower`` turns A-Z into a-z first."""
+def words_of(texts: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Words:
+    """The words of ``texts``; ``lower`` turns A-Z into a-z first.  ``separators`` are ASCII characters."""
     data, offsets = text_bytes(texts)
     if lower:
         table = np.arange(256, dtype=np.uint8)
         table[65:91] += 32
         data = table[data]
     inside = np.ones(256, bool)
-    inside[[32, 9, 10, 11, 12, 13]] = False
+    inside[list(separators)] = False
     inside = inside[data]
     filled = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins, ends = inside.copy(), inside.copy()
@@ -71,10 +72,10 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     ends[last] = inside[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
-    return Words(data, offsets, start, end, row, _hashes(data, start, end))
+    return Words(data, offsets, start, end, row, byte_hashes(data, start, end))
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each byte range: equal bytes have equal hashes."""
     size = end - start
     out = mixed(size.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
@@ -105,3 +106,11 @@ def within_row(row: np.ndarray, size: int) -> np.ndarray:
     """Which windows of ``size`` words lie in one row."""
     n = max(0, len(row) - size + 1)
     return row[:n] == row[size - 1 : size - 1 + n]
+
+
+def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte ranges of ``data`` as a string column."""
+    size = end - start
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    taken = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+    return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)).cast(pa.string())
