@@ -4,9 +4,9 @@ Only the longest windows are counted: at every word the phrase that starts there
 within one piece of text, padded at its end.  Spark's ROLLUP over the four word columns then
 sums them to the counts of all shorter phrases, so that no phrase is emitted for itself.
 
-Most windows are rare, and a phrase can't be frequent if two neighbouring words of it aren't.
-So pairs are counted first, by 32 bits of hash, and windows end before a pair that is rare.  The
-frequent pairs are kept in a bitmap of a fixed size.  A pair that only shares its bit with a frequent one costs
+Most windows are rare, and a phrase can't be frequent if a part of it isn't.  So pairs and then
+triples are counted first, by 32 bits of hash, and windows end where a rare one would begin.  The
+frequent ones are kept in a bitmap of a fixed size.  One that only shares its bit with a frequent one costs
 a longer window, and never a wrong count.
 """
 
@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sedimento.llm.common import map_arrow, slices, stored
-from sedimento.llm.words import Words, mixed, strings, words_of
+from sedimento.llm.words import Words, mixed, strings, windows, words_of
 from sedimento.sources.tables import read_table
 
 LONGEST = 4
 LEAST = 30  # occurrences of a phrase
 SHOWN = 2000  # phrases of a language
 CONTAINED = 80  # percent of a phrase's occurrences within a longer one that make it a part of that
-FILTER_BITS = 27  # the bitmap of frequent pairs has 2 ** 27 bits (16 MB)
+FILTER_BITS = 27  # the bitmap of frequent pairs and triples has 2 ** 27 bits (16 MB)
 _PAGE_BITS = 15  # of a bitmap that one row holds
-_HELD = 1 << 21  # pairs that a task counts before it hands them on
+_HELD = 1 << 21  # phrases that a task counts before it hands them on
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -46,66 +46,77 @@ def _pieced(part: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     return words, next_too
 
 
-def _pairs(words: Words, langs: pa.Array) -> np.ndarray:
-    """32 bits of hash for each word with the next one, in its language."""
+def _keys(words: Words, langs: pa.Array, size: int) -> np.ndarray:
+    """32 bits of hash for the phrase of ``size`` words at each word, in its language."""
     coded = langs.dictionary_encode()
-    lang = np.array([xxhash.xxh64_intdigest(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
-    key = (words.hash[:-1] * np.uint64(0x9FB21C651E98DF25)) ^ words.hash[1:] ^ lang[words.row[:-1]]
-    return mixed(key) >> np.uint64(32)
+    lang = np.array([xxhash.xxh64_intdigest(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)
+    key = windows(words.hash, size)
+    return mixed(key ^ lang[coded.indices.to_numpy()][words.row[: len(key)]]) >> np.uint64(32)
 
 
-def frequent_pairs(docs: DataFrame, least: int = LEAST) -> np.ndarray:
-    """A bitmap with the bits of all pairs of words that ``docs`` (``lang, text``) has ``least`` times."""
+def _open(words: Words, next_too: np.ndarray, langs: pa.Array, frequent: np.ndarray | None, size: int) -> list[np.ndarray]:
+    """For 2 to ``size`` words, at which words a phrase of so many starts whose parts are all frequent."""
+    found = [next_too]
+    for k in range(2, size):
+        key, whole = _keys(words, langs, k) & np.uint64((1 << FILTER_BITS) - 1), np.zeros(len(next_too), bool)
+        whole[: len(key)] = (frequent[key >> np.uint64(3)] >> (key & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        whole &= found[-1]
+        found[-1] = whole
+        found.append(np.append(whole[:-1] & whole[1:], np.zeros(min(1, len(whole)), bool)))
+    return found
+
+
+def frequent_phrases(docs: DataFrame, least: int, size: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap with the bits of all phrases of ``size`` words that ``docs`` (``lang, text``) has ``least`` times.
+
+    ``shorter`` is the bitmap of shorter phrases; its bits are set as well.
+    """
+    sc = docs.sparkSession.sparkContext
+    known = sc.broadcast(shorter) if shorter is not None else None
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        pair, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+        key, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.zeros(0, np.uint64)], 0
+        held, waiting = [np.zeros(0, np.uint64)], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 words, next_too = _pieced(part)
-                if len(words.hash):
-                    held.append(_pairs(words, part.column("lang"))[next_too[:-1]])
-                    size += len(held[-1])
-                if size > _HELD:
+                starts = _open(words, next_too, part.column("lang"), known.value if known else None, size)[-1]
+                keys = _keys(words, part.column("lang"), size)
+                held.append(keys[starts[: len(keys)]])
+                waiting += len(held[-1])
+                if waiting > _HELD:
                     yield counted(held)
-                    held, size = [np.zeros(0, np.uint64)], 0
+                    held, waiting = [np.zeros(0, np.uint64)], 0
         yield counted(held)
 
-    pairs = map_arrow(docs, task, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("pair").bitwiseAND((1 << FILTER_BITS) - 1)
-    pages = pairs.select(F.shiftright(bit, _PAGE_BITS).alias("page"), bit.bitwiseAND((1 << _PAGE_BITS) - 1).alias("bit"))
+    keys = map_arrow(docs, task, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    pages = keys.select(F.shiftright(bit, _PAGE_BITS).alias("page"), bit.bitwiseAND((1 << _PAGE_BITS) - 1).alias("bit"))
     out = np.zeros((1 << (FILTER_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
-    for row in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # FILTER_BITS at most
+    for row in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # 2 ** FILTER_BITS bits at most
         out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+    return out.ravel() if shorter is None else out.ravel() | shorter
 
 
 def _windows(part: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
     """The distinct windows of some texts with their counts."""
-    words, goes_on = _pieced(part)
-    if len(words.hash) > 1:
-        pair = _pairs(words, part.column("lang")) & np.uint64((1 << FILTER_BITS) - 1)
-        goes_on[:-1] &= (frequent[pair >> np.uint64(3)] >> (pair & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    words, next_too = _pieced(part)
     _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
     lang = part.column("lang").dictionary_encode()
-    columns = np.zeros((len(word), LONGEST + 1), np.int64)
-    columns[:, 0] = lang.indices.to_numpy()[words.row]
-    columns[:, 1] = word + 1
-    open_ = np.ones(len(word), bool)
-    for k in range(1, LONGEST):
-        open_[: len(word) - k] &= goes_on[k - 1 : len(word) - 1]
-        open_[max(0, len(word) - k) :] = False
-        columns[open_, k + 1] = word[np.flatnonzero(open_) + k] + 1
-    # Windows of one word are most of them: count them without a sort of whole rows.
-    key = mixed(mixed(columns[:, 0].astype(np.uint64) << np.uint64(40) | columns[:, 1].astype(np.uint64)) ^ columns[:, 2].astype(np.uint64))
-    key = mixed(key ^ (columns[:, 3].astype(np.uint64) << np.uint64(32) | columns[:, 4].astype(np.uint64)))
-    _, at, n = np.unique(key, return_index=True, return_counts=True)
+    columns = np.zeros((LONGEST + 1, len(word)), np.uint64)
+    columns[0] = lang.indices.to_numpy()[words.row]
+    columns[1] = word + 1
+    for k, starts in enumerate(_open(words, next_too, part.column("lang"), frequent, LONGEST), 1):
+        at = np.flatnonzero(starts)
+        columns[k + 1, at] = word[at + k] + 1
+    key = mixed(mixed(columns[0] << np.uint64(40) | columns[1]) ^ columns[2])
+    _, at, n = np.unique(mixed(key ^ (columns[3] << np.uint64(32) | columns[4])), return_index=True, return_counts=True)
     names = pa.concat_arrays([pa.array([""]), strings(words.data, words.start[first], words.end[first])])
-    columns = columns[at]
-    found = [lang.dictionary.take(pa.array(columns[:, 0])), *(names.take(pa.array(columns[:, k])) for k in range(1, LONGEST + 1))]
+    columns = columns[:, at].astype(np.int64)
+    found = [lang.dictionary.take(pa.array(columns[0])), *(names.take(pa.array(c)) for c in columns[1:])]
     return pa.RecordBatch.from_arrays([*found, pa.array(n.astype(np.int64))], ["lang", *_WORDS, "n"])
 
 
@@ -114,16 +125,19 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     ``docs`` has ``lang`` (not null) and ``text``.  The row of size 0 has the number of all words.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    frequent = None
+    for size in range(2, LONGEST):
+        frequent = frequent_phrases(docs, least, size, frequent)
+    bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 yield _windows(part, bits.value)
 
-    windows = map_arrow(docs, task, f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n bigint")
-    windows = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
-    summed = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    counted = map_arrow(docs, task, f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n bigint")
+    counted = counted.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     size = LONGEST - F.expr("bit_count(left_out)")
     last = F.get(F.array(F.lit("-"), *_WORDS), F.col("size"))  # empty where the window was shorter
     sized = summed.where("lang is not null").withColumn("size", size).where((last != "") & ((F.col("size") == 0) | (F.col("n") >= least)))
