@@ -13,11 +13,15 @@ only searched in part at first.  Its members meet again in a second round, with
 tokens.  By then most copies are in one component and need no comparison with each
 other.  Where many different texts still meet, a node branches in several
 directions at once, so that no pair gets lost however deep the tree becomes.
+
+The second round names only which components have similar sketches, not all similar pairs.
+Such components then meet once, with their texts, and the task that holds them gives
+no more links than it takes to connect what is similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from math import ceil, log
@@ -27,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_groups
+from sedimento.llm.common import map_arrow, own_names, plain_names, row_key, slices, stored, whole_groups
 from sedimento.llm.components import components
 from sedimento.llm.words import mixed, windows, words_of
 from sedimento.operators.joins import broadcast_if_small
@@ -43,6 +47,7 @@ LOST = 0.03  # chance that a pair gets lost below a node that branches again
 CROWDED = 4096  # members of a node that one task compares with each other
 FIRST = 256  # the same in the first round: small parts, so that copies find other partners in every tree
 MOST_SENT = 1_000_000  # rows of 8 to 32 bytes that are broadcast instead of moving all texts
+TEXT_SHARE = 16_384  # characters of a text that count like one more member, where texts are compared
 SMALL = 32  # members that are compared in one step
 # Share of equal tokens that a pair needs to be confirmed: 3.4 standard errors
 # below the similarity asked for.
@@ -123,18 +128,16 @@ def _planted(sets: DataFrame, trees: int) -> DataFrame:
     return sets.select("set_id", "sketch", "joined", tree.alias("tree"), F.lit(0).cast("bigint").alias("node"))
 
 
-def _crowded(rows: DataFrame, most: int) -> DataFrame | None:
-    """``node, n`` of the nodes with more than ``most`` members (None if there are none)."""
-    found = stored(rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > most), "crowded-nodes")
-    return None if found.isEmpty() else broadcast_if_small(found, MOST_SENT)
+def _crowded(rows: DataFrame, most: int) -> DataFrame:
+    """``node, n`` of the nodes with more than ``most`` members."""
+    return stored(rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > most), "crowded-nodes")
 
 
-def _first_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame | None]:
+def _first_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
     """Nodes that one task can hold, and the ``set_id`` of all members of crowded ones, which are cut at random here."""
     rows = _planted(sets, trees).withColumn("node", _path(0, TOKENS))
-    crowded = _crowded(rows, FIRST)
-    if crowded is None:
-        return rows, None
+    none = sets.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("node"), F.lit(1).cast("bigint").alias("n"))
+    crowded = broadcast_if_small(_crowded(rows, FIRST).unionByName(none), MOST_SENT)  # never empty: one plan for every input
     part = F.pmod(F.xxhash64("set_id", "tree"), F.ceil(F.col("n") / FIRST))
     cut = rows.join(crowded, "node", "left").withColumn("node", F.when(F.col("n").isNull(), F.col("node")).otherwise(F.xxhash64("node", part)))
     return cut.select(rows.columns), rows.join(crowded, "node", "left_semi").select("set_id").distinct()
@@ -146,8 +149,9 @@ def _all_nodes(sets: DataFrame, trees: int, branches: int) -> DataFrame:
     for level in range(DEEPEST // DEPTH):
         rows = rows.withColumn("node", _path(level, FINE_TOKENS))
         names, crowded = rows.columns, _crowded(rows, CROWDED)
-        if crowded is None:
+        if crowded.isEmpty():
             return reduce(DataFrame.unionByName, [*ready, rows])
+        crowded = broadcast_if_small(crowded, MOST_SENT)
         ready.append(rows.join(crowded, "node", "left_anti").select(names))
         rows = stored(rows.join(crowded, "node", "left_semi").select(names), "crowded-rows")
         # A node of one component has nothing left to link.
@@ -190,22 +194,75 @@ def _equal(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pairs(sketch: np.ndarray, joined: np.ndarray | None, least_equal: int) -> Iterator[tuple[int, int]]:
-    """Similar members of a node: each one's most similar partner, or with ``joined`` all pairs across components."""
-    if joined is not None and (joined == joined[0]).all():
-        return
+def _nearest(sketch: np.ndarray, least_equal: int) -> Iterator[tuple[int, int]]:
+    """Each member of a node with its most similar partner, if they share ``least_equal`` tokens."""
     for start in range(0, len(sketch), 256):
         some = sketch[start : start + 256]
         at = np.arange(len(some))
-        if joined is None:
-            equal = _equal(some, sketch)
-            equal[at, start + at] = 0
-            best = equal.argmax(axis=1)
-            near = at[equal[at, best] >= least_equal]
-            yield from zip((start + near).tolist(), best[near].tolist(), strict=True)
-        else:
-            i, j = np.nonzero((_equal(some, sketch[start:]) >= least_equal) & (joined[start + at][:, None] != joined[start:]))
-            yield from zip((start + i[i < j]).tolist(), (start + j[i < j]).tolist(), strict=True)
+        equal = _equal(some, sketch)
+        equal[at, start + at] = 0
+        best = equal.argmax(axis=1)
+        near = at[equal[at, best] >= least_equal]
+        yield from zip((start + near).tolist(), best[near].tolist(), strict=True)
+
+
+def _across(sketch: np.ndarray, joined: np.ndarray, least_equal: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs ``i < j`` of different ``joined`` that share ``least_equal`` tokens, some at a time, by ``i``."""
+    if (joined == joined[0]).all():
+        return
+    for start in range(0, len(sketch), 256):
+        some = sketch[start : start + 256]
+        apart = joined[start : start + len(some), None] != joined[start:]
+        i, j = np.nonzero((_equal(some, sketch[start:]) >= least_equal) & apart)
+        yield start + i[i < j], start + j[i < j]
+
+
+class _Forest:
+    """Which of ``size`` things are connected."""
+
+    def __init__(self, size: int) -> None:
+        self.parent = list(range(size))
+
+    def top(self, x: int) -> int:
+        while self.parent[x] != x:
+            self.parent[x] = x = self.parent[self.parent[x]]
+        return x
+
+    def connect(self, a: int, b: int) -> bool:
+        """Connect two things; False if they were."""
+        a, b = self.top(a), self.top(b)
+        self.parent[max(a, b)] = min(a, b)
+        return a != b
+
+
+def _numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, list[bytes]]:
+    """A number for each value of a binary column, and the value of each number."""
+    coded = column.combine_chunks().dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
+def _two_columns(pairs: set[tuple[bytes, bytes]] | list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+
+def _members(table: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Rows and sketches of each node with several members."""
+    node = table.column("node").to_numpy()
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]])
+    for k in np.flatnonzero(np.diff(cuts) > 1):
+        rows = slice(int(cuts[k]), int(cuts[k + 1]))
+        yield rows, sketch[rows]
+
+
+def _met(nodes: DataFrame, columns: list[str], compared: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
+    """Distinct pairs ``a, b`` that ``compared`` finds among whole nodes."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(compared, whole_groups(batches, "node"))
+
+    by_node = nodes.select("node", *columns).repartition("node").sortWithinPartitions("node")
+    return map_arrow(by_node, task, "a binary, b binary").distinct()
 
 
 def _least_equal(percent: int, tokens: int) -> int:
@@ -214,32 +271,72 @@ def _least_equal(percent: int, tokens: int) -> int:
     return int(tokens * equal - SLACK * (tokens * equal * (1 - equal)) ** 0.5)
 
 
-def _candidates(nodes: DataFrame, least_equal: int, across: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of sets that meet in a node and share at least ``least_equal`` tokens.
-
-    ``across``: all pairs of sets with different ``joined``, else each set's most similar partners.
-    """
+def _candidates(nodes: DataFrame, least_equal: int) -> DataFrame:
+    """Distinct pairs ``a < b``: each set with its most similar partner in every node, if they share ``least_equal`` tokens."""
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        node, ids = table.column("node").to_numpy(), table.column("set_id").to_pylist()
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        joined = None
-        if across:
-            joined = np.unique(np.array([x.hex() for x in table.column("joined").to_pylist()]), return_inverse=True)[1]
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]])
-        found = set()
-        for k in np.flatnonzero(np.diff(cuts) > 1):
-            node = slice(cuts[k], cuts[k + 1])
-            for i, j in _pairs(sketch[node], joined[node] if across else None, least_equal):
-                one, two = ids[cuts[k] + i], ids[cuts[k] + j]
+        ids, found = table.column("set_id").to_pylist(), set()
+        for rows, sketch in _members(table):
+            for i, j in _nearest(sketch, least_equal):
+                one, two = ids[rows.start + i], ids[rows.start + j]
                 found.add((one, two) if one < two else (two, one))
-        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+        return _two_columns(found)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(compared, whole_groups(batches, "node"))
+    return _met(nodes, ["set_id", "sketch"], compared)
 
-    by_node = nodes.select("node", "set_id", "sketch", "joined").repartition("node").sortWithinPartitions("node")
-    return map_arrow(by_node, task, "a binary, b binary").distinct()
+
+def _neighbours(nodes: DataFrame, least_equal: int) -> DataFrame:
+    """Pairs of components (``joined``) that connect all those with similar sketches in a node."""
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        (joined, names), found = _numbered(table.column("joined")), []
+        for rows, sketch in _members(table):
+            forest, own = _Forest(len(names)), joined[rows]
+            for i, j in _across(sketch, own, least_equal):
+                for one, two in np.unique(np.stack([own[i], own[j]], axis=1), axis=0).tolist():
+                    if forest.connect(one, two):
+                        found.append((names[one], names[two]))
+        return _two_columns(found)
+
+    return _met(nodes, ["sketch", "joined"], compared)
+
+
+def _links_within(groups: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of different ``joined`` within each ``node``, judged on their full texts.
+
+    ``groups`` has ``node, set_id, sketch, joined, text``.  Large nodes are cut into blocks.
+    """
+    weight = F.sum(1 + F.length("text") / TEXT_SHARE)
+    sizes = groups.groupBy("node", "joined").agg(weight.alias("count")).groupBy("node")
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max(F.struct("count", "joined")).alias("most"))
+    sized = groups.join(broadcast_if_small(stored(sizes, "group-sizes"), MOST_SENT), "node")
+    least_equal = _least_equal(percent, FINE_TOKENS)
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        (joined, names), ids, found = _numbered(table.column("joined")), table.column("set_id").to_pylist(), []
+        for rows, sketch in _members(table):
+            sets = shingle_sets(table.column("text")[rows].combine_chunks())
+            forest, own = _Forest(len(names)), joined[rows]
+            for i, j in _across(sketch, own, least_equal):
+                each, first = np.unique(i, return_index=True)
+                for one, partners in zip(each.tolist(), np.split(j, first[1:]), strict=True) if len(i) else ():
+                    others = [k for k in partners.tolist() if forest.top(own[k]) != forest.top(own[one])]
+                    for two in _similar(sets, one, others, percent):
+                        if forest.connect(own[one], own[two]):
+                            found.append((ids[rows.start + one], ids[rows.start + two]))
+        return _two_columns(found)
+
+    return _met(_blocks(sized, F.col("n") - F.col("most.count") <= CROWDED), ["set_id", "sketch", "joined", "text"], compared)
+
+
+def _similar(sets: list[np.ndarray], one: int, others: list[int], percent: int) -> list[int]:
+    """Those of ``others`` whose sets have ``100 * intersection >= percent * union`` with that of ``one``."""
+    if not others:
+        return []
+    sizes, values = np.array([len(sets[k]) for k in others]), np.concatenate([sets[k] for k in others])
+    at = np.minimum(np.searchsorted(sets[one], values), len(sets[one]) - 1)
+    common = np.add.reduceat((sets[one][at] == values).astype(np.int64), np.cumsum(sizes) - sizes)
+    return [k for k, near in zip(others, 100 * common >= percent * (len(sets[one]) + sizes - common), strict=True) if near]
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -292,10 +389,10 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int, trees: int |
     sketches = sets.agg(F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"))
     nearest = sketches.withColumn("joined", F.lit(None).cast("binary"))
     nodes, crowd = _first_nodes(nearest, trees)
-    nearest = stored(_candidates(nodes, _least_equal(percent, TOKENS), across=False), "candidates")
+    nearest = stored(_candidates(nodes, _least_equal(percent, TOKENS)), "candidates")
 
     ends = nearest.select(F.explode(F.array("a", "b")).alias("set_id"))
-    ends = (ends if crowd is None else ends.unionByName(crowd)).distinct()
+    ends = ends.unionByName(crowd).distinct()
     partnered = stored(sketches.select("set_id", "row_key").join(ends, "set_id"), "partnered")
     texts = docs.select("row_key", "text").join(broadcast_if_small(partnered.select("set_id", "row_key"), MOST_SENT), "row_key")
     texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
@@ -305,8 +402,10 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int, trees: int |
     rest = fine.join(groups, "node", "left").select("set_id", "sketch", F.coalesce("least", "set_id").alias("joined"))
     rest = stored(rest, "sketches")
     nodes = _all_nodes(rest, trees, _branches(percent, LOST))
-    rest = stored(_candidates(nodes, _least_equal(percent, FINE_TOKENS), across=True), "candidates")
-    links = _confirmed(rest, texts, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    near = components(_neighbours(nodes, _least_equal(percent, FINE_TOKENS)))
+    near = near.unionByName(near.select(F.col("least").alias("node"), "least").distinct())
+    met = rest.join(near.select(F.col("node").alias("joined"), F.xxhash64("least").alias("node")), "joined").join(texts, "set_id")
+    links = _links_within(met, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(links)
 
     firsts = sets.agg(F.min("doc_id").alias("first")).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -331,14 +430,15 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     Rows that repeat both id and text are one document, of which one row stays.
     Rows without an id stay only where no row of the component has one.
     """
-    rows = _grouped(docs, "doc_id", "text", percent).withColumn("group", F.coalesce("group", F.encode(F.col("row_key").cast("string"), "utf-8")))
+    docs, names = plain_names(docs)
+    rows = _grouped(docs, names["doc_id"], names["text"], percent).withColumn("group", F.coalesce("group", F.encode(F.col("row_key").cast("string"), "utf-8")))
     rows = rows.groupBy("group", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "times"))
     kept = stored(rows.groupBy("group").agg(first.alias("d")).select(F.col("d.row_key").alias("_kept_key"), "d.times"), "kept")
 
     def rows_of(some: DataFrame) -> DataFrame:
         some = broadcast_if_small(some.select("_kept_key"), MOST_SENT)
-        return docs.withColumn("_row_key", row_key("doc_id", "text")).join(some, F.col("_row_key") == F.col("_kept_key"), "left_semi")
+        return docs.withColumn("_row_key", row_key(names["doc_id"], names["text"])).join(some, F.col("_row_key") == F.col("_kept_key"), "left_semi")
 
-    once, repeated = rows_of(kept.where("times = 1")).drop("_row_key"), kept.where("times > 1")
-    return once if repeated.isEmpty() else once.unionByName(rows_of(repeated).dropDuplicates(["_row_key"]).drop("_row_key"))
+    once, repeated = rows_of(kept.where("times = 1")), kept.where("times > 1")
+    return own_names(once if repeated.isEmpty() else once.unionByName(rows_of(repeated).dropDuplicates(["_row_key"])), names)
