@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sedimento.llm.common import map_arrow, slices, stored
-from sedimento.llm.tokens import Encoder, vocabulary
+from sedimento.llm.tokens import encoder, vocabulary
 from sedimento.sources.tables import read_table
 
 LENGTH = 2048
@@ -105,12 +105,12 @@ def pieces(docs: DataFrame, content: str, doc_id: str = "doc_id", text: str = "t
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content)
+        tokens = encoder(content)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 row, rest = [], []
                 for i, found in enumerate(part.column("text").to_pylist()):
-                    ids = encoder.encode(found or "") + bytes(4)
+                    ids = tokens.encode(found or "") + bytes(4)
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % length + 1, n + 1, length)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
