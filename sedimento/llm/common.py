@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -53,7 +54,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def map_arrow(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` that also works where this package is not installed on executors."""
     ship_code()
-    return df.mapInArrow(task, schema)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return df.mapInArrow(whole, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system: idle Python workers stay on an executor between stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 def row_key(*columns: str) -> Column:
@@ -61,6 +75,20 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with the columns ``c0, c1, ...``, and the new name of each old one.
+
+    Steps that add columns of their own can't clash with the names of a caller's table this way.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def own_names(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns of ``plain_names`` alone, under their old names."""
+    return df.select([F.col(new).alias(old) for old, new in names.items()])
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose texts hold about ``limit`` bytes, one row at least."""
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()

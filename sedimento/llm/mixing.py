@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import stored
+from sedimento.llm.common import own_names, plain_names, stored
 from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
@@ -119,5 +119,6 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
-    """The mixed rows of ``docs``, with their columns alone."""
-    return mix(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mixed rows of ``docs``, with all their columns unchanged, whatever their names."""
+    plain, names = plain_names(docs)
+    return own_names(mix(plain, names["source"], names["doc_id"], names["text"]), names)

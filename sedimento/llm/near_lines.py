@@ -24,11 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, row_key, slices, stored, whole_groups
+from sedimento.llm.common import map_arrow, own_names, plain_names, row_key, slices, stored, whole_groups
 from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
 LEAST = 30  # characters of a line whose near copies go; of shorter ones only exact repeats do
+LONG = 128  # characters of a text that is halved before variants are made of it
 CROWDED = 20_000
 MOST_SENT = 200_000  # documents with repeated lines whose line numbers are broadcast
 _WHOLE, _SHORTER = -2, -3  # kinds of variants that are no deleted place; hash(-1) equals hash(-2)
@@ -65,7 +66,27 @@ def within_one(a: str, b: str) -> bool:
 
 
 def near_earlier(texts: list[str]) -> list[bool]:
-    """For each of some different texts, whether an earlier one is within one edit."""
+    """For each of some different texts, whether an earlier one is within one edit.
+
+    Long ones meet by their halves first, again and again, so that variants are only made of short rests.
+    """
+    out = [False] * len(texts)
+    short = [k for k, text in enumerate(texts) if len(text) <= LONG + 1]
+    for k, near in zip(short, _near_variant([texts[k] for k in short]), strict=True):
+        out[k] = near
+    met: dict[int, list[tuple[int, str]]] = {}
+    for k, text in enumerate(texts):
+        for half, rest in halves(text) if len(text) > LONG else ():
+            met.setdefault(half, []).append((k, rest))
+    for members in met.values():
+        if len(members) > 1:
+            for (k, _), near in zip(members, near_earlier([rest for _, rest in members]), strict=True):
+                out[k] |= near
+    return out
+
+
+def _near_variant(texts: list[str]) -> list[bool]:
+    """``near_earlier`` by all variants of every text."""
     seen: dict[int, int] = {}
     out = []
     for k, text in enumerate(texts):
@@ -192,6 +213,7 @@ def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines; their columns stay, and ``n_chars`` follows the text."""
-    out = without_repeated_lines(docs).select([F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without repeated lines; all other columns stay, whatever their names, and ``n_chars`` follows the text."""
+    plain, names = plain_names(docs)
+    out = own_names(without_repeated_lines(plain, names["doc_id"], names["text"]), names)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

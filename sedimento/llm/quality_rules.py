@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, slices
+from sedimento.llm.common import map_arrow, own_names, plain_names, slices, stored
 from sedimento.llm.words import Words, windows, within_row, words_of
 from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
@@ -89,8 +89,12 @@ def count_batch(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the struct column ``_counts`` with the word, symbol, line and repetition counts of each text."""
+def with_counts(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Add the struct column ``_counts`` with the word, symbol, line and repetition counts of each text.
+
+    Without ``keep_text`` it takes the text's place.
+    """
+    stays = [c for c in docs.columns if keep_text or c != text]
     kind = pa.struct([(c, pa.int64()) for c in _COUNTS])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +102,9 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             for part in slices(batch, text):
                 counts = count_batch(part.column(text))
                 column = pa.StructArray.from_arrays([pa.array(counts[c], pa.int64()) for c in _COUNTS], fields=list(kind))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "_counts"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in stays), column], [*stays, "_counts"])
 
-    return map_arrow(docs, task, _schema_with(docs, "_counts struct<" + ", ".join(f"{c}: bigint" for c in _COUNTS) + ">"))
+    return map_arrow(docs, task, _schema_with(docs if keep_text else docs.drop(text), "_counts struct<" + ", ".join(f"{c}: bigint" for c in _COUNTS) + ">"))
 
 
 def _schema_with(df: DataFrame, extra: str) -> str:
@@ -139,7 +143,9 @@ def thresholds(counted: DataFrame, lang: str = "lang", source: str = "source", r
     return both.select("_lang", "_source", *[fence(k) for k in rates])
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", reach: float = 3.0) -> DataFrame:
+def judge(
+    docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", reach: float = 3.0, keep_text: bool = True
+) -> DataFrame:
     """Add ``_counts``, ``base_failed`` and ``kept`` to every row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
@@ -147,12 +153,13 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     rate above its fence.  A null text counts as empty, null languages and
     sources form groups of their own, and repeated rows are judged alike.  An
     empty table gives an empty result.  Other columns pass through unchanged,
-    but for clashing names: ``_counts``, ``base_failed`` and ``kept`` are replaced.
+    but for clashing names: ``_counts``, ``base_failed`` and ``kept`` are replaced, and ``_lang``, ``_source``
+    and names with ``_max_`` in front are not allowed.  Without ``keep_text`` the text is left out.
+
+    Every text is counted once: the rows are stored with their counts.
     """
-    docs = docs.drop("_counts", "base_failed", "kept")
-    narrow = docs.select(F.col(lang).alias("_l"), F.col(source).alias("_s"), F.col(text).alias("_t"))
-    limits = broadcast_if_small(thresholds(with_counts(narrow, "_t"), "_l", "_s", reach), 20_000)
-    counted = with_counts(docs, text)
+    counted = stored(with_counts(docs.drop("_counts", "base_failed", "kept"), text, keep_text), "counted")
+    limits = broadcast_if_small(stored(thresholds(counted, lang, source, reach), "thresholds"), 20_000)
     joined = counted.join(limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
     counts = F.col("_counts")
     failed = (counts.n_words < 50) | (100 * counts.n_repeat_words > 50 * counts.n_words)
@@ -163,11 +170,12 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol, line and repetition counts of every document, with the verdict of the adaptive rules."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    return judge(docs).select(
+    return judge(docs, keep_text=False).select(
         "doc_id", *[f"_counts.{c}" for c in _COUNTS[:5]], "base_failed", "kept"
     )
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their columns unchanged."""
-    return judge(docs).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that pass the rules, with all their columns unchanged, whatever their names."""
+    plain, names = plain_names(docs)
+    return own_names(judge(plain, names["text"], names["lang"], names["source"]).where("kept"), names)
