@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.functions import to_bigint
-from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, as_bigint, as_double, code, is_number, trim
+from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, WITH_SILVER_ROWS, as_bigint, as_double, code, is_number, trim
 from sedimento.operators import clean, dedup, profile, quality, summary
 from sedimento.sources.tables import read_table
 from sedimento.spec import LITERACY
@@ -34,9 +34,10 @@ def silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:
-    """First row per cleaned key with the given cleaned payload columns."""
-    rows = result_rows(spark, tables_dir).select(*ORDER, *KEYS, *[c for c in payload if c not in KEYS])
-    return dedup.first_per_key(clean.clean_rows(rows, SPEC), KEYS, ORDER, payload)
+    """The published row of each cleaned key, with its place in the input and the given cleaned columns."""
+    rows = result_rows(spark, tables_dir)
+    cells = [c for c in rows.columns if c not in ORDER]
+    return dedup.first_rows(rows, SPEC, cells).select(*KEYS, *ORDER, *[c for c in payload if c not in KEYS])
 
 
 def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,26 +314,11 @@ SILVER_SUMMARY_SQL = WITH_SILVER + "SELECT count(*) AS records, count(DISTINCT A
 SILVER_ROWS_PER_WORKBOOK_SQL = WITH_SILVER + (
     "SELECT workbook AS _source_file, count(*) AS rows FROM silver GROUP BY workbook"
 )
-def _first_rows_sql(payload: list[str]) -> str:
-    """CTE ``silver``: each key's first row with cleaned ``payload`` columns.
-
-    Rows tied on (workbook, row_num) are ordered by their payload, nulls first.
-    """
-    cols = ", ".join(f"{as_double(c)} AS {c}" for c in payload)
-    ties = "".join(f", {c} NULLS FIRST" for c in payload)
-    return (
-        f"WITH m AS (SELECT workbook, row_num, {as_bigint('ANO')} AS ANO, {code('CO_MUNICIPIO')} AS CO_MUNICIPIO, "
-        f"{trim('NO_TP_REDE')} AS NO_TP_REDE, {cols} FROM result_rows), "
-        "ranked AS (SELECT *, row_number() OVER (PARTITION BY ANO, CO_MUNICIPIO, NO_TP_REDE "
-        f"ORDER BY workbook, row_num{ties}) AS rk FROM m), silver AS (SELECT * FROM ranked WHERE rk = 1) "
-    )
-
-
-MEASURE_COMPLETENESS_SQL = _first_rows_sql(MEASURES) + " UNION ALL ".join(
+MEASURE_COMPLETENESS_SQL = WITH_SILVER_ROWS + " UNION ALL ".join(
     f"SELECT '{c}' AS measure, count({c}) AS filled, count(*) - count({c}) AS missing FROM silver"
     for c in MEASURES
 )
-SILVER_PREVIEW_SQL = _first_rows_sql(["PC_ALUNO_ALFABETIZADO"]) + (
+SILVER_PREVIEW_SQL = WITH_SILVER_ROWS + (
     "SELECT ANO, CO_MUNICIPIO, NO_TP_REDE, workbook AS _source_file, PC_ALUNO_ALFABETIZADO "
     "FROM silver ORDER BY ANO NULLS FIRST, CO_MUNICIPIO NULLS FIRST, NO_TP_REDE NULLS FIRST LIMIT 20"
 )

@@ -52,3 +52,15 @@ SILVER = "silver AS (SELECT * FROM ranked WHERE rk = 1)"
 WITH_SILVER = f"WITH {KEYED}, {RANKED}, {SILVER} "
 
 ARCHIVE = "(lower(regexp_extract(name, '\\.([^.]*)$', 1)) = 'zip' AND contains(name, '.'))"
+
+_CELLS = ["ANO", "CO_UF", "SG_UF", "CO_MUNICIPIO", "NO_MUNICIPIO", "NO_TP_REDE", "QT_MATRICULAS", "NU_PROFICIENCIA_MEDIA",
+          *MEASURES, "QT_ALUNOS_AVALIADOS", "TX_OBSERVACAO"]
+# The published rows with cleaned keys and measures.  Rows at one place of a workbook rank by their cells, null first.
+WITH_SILVER_ROWS = (
+    f"WITH keyed AS (SELECT {as_bigint('ANO')} AS k1, {code('CO_MUNICIPIO')} AS k2, {trim('NO_TP_REDE')} AS k3, * FROM result_rows), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY k1, k2, k3 ORDER BY workbook, row_num, "
+    + ", ".join(f"{c} NULLS FIRST" for c in _CELLS)
+    + f") AS rk FROM keyed), silver AS (SELECT k1 AS ANO, k2 AS CO_MUNICIPIO, k3 AS NO_TP_REDE, workbook, row_num, {as_bigint('CO_UF')} AS CO_UF, "
+    + ", ".join(f"{as_double(c)} AS {c}" for c in MEASURES)
+    + ", QT_ALUNOS_AVALIADOS FROM ranked WHERE rk = 1) "
+)

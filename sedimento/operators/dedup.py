@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedimento.operators.clean import clean_keys, clean_rows
 from sedimento.operators.joins import join_per_key
+from sedimento.spec import TableSpec
 
 
 def first_per_key(
@@ -44,6 +46,18 @@ def first_per_key(
     return grouped.select(*cols)
 
 
+def first_rows(rows: DataFrame, spec: TableSpec, columns: Sequence[str], count_column: str | None = None) -> DataFrame:
+    """The first of ``rows`` for each cleaned key, with ``columns`` cleaned.
+
+    Rows at the same place of a workbook are told apart by their cells as written, left to
+    right, null first; ``columns`` should therefore be all that a row has.  Only the winners are cleaned.
+    """
+    row = F.struct(*spec.order_columns, *columns).alias("_row")
+    keyed = clean_keys(rows.select(*spec.keys, row), spec).groupBy(*spec.keys)
+    firsts = keyed.agg(F.min("_row").alias("_row"), F.count(F.lit(1)).alias(count_column or "_n"))
+    return clean_rows(firsts.select("_row.*", *([count_column] if count_column else [])), spec)
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, null equal to null (partial aggregation before the shuffle)."""
     return df.select(*keys).distinct()
