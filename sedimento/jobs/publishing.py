@@ -137,6 +137,13 @@ def published_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_year_counts(spark, published)
 
 
+def silver_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver, then measure the rows, files and bytes of each year partition of the stored version."""
+    rows, headers = _inputs(spark, tables_dir)
+    published = build_and_publish(spark, rows, headers, run_folder(spark, "silver_partition_sizes"))
+    return catalog.partition_sizes(catalog.read_published(spark, published.version, published.schema), SPEC.partition_by)
+
+
 def silver_overwrite_shrink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all workbooks, then republish fewer; the stored table holds only the second run."""
     rows, headers = _inputs(spark, tables_dir)
@@ -188,6 +195,8 @@ def discarded_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # SQL stating what each job returns (DuckDB, with the input tables as views); tests compare the job with it.
 PUBLISHED_YEAR_COUNTS_SQL = WITH_SILVER + "SELECT ANO, count(*) AS rows FROM silver GROUP BY ANO"
+# Files and bytes depend on the writer.
+PARTITION_ROWS_SQL = WITH_SILVER + "SELECT ANO, count(*) AS rows FROM silver GROUP BY ANO"
 SILVER_OVERWRITE_SHRINK_SQL = (
     WITH_SILVER.replace("FROM result_rows", f"FROM result_rows WHERE workbook < '{SHRINK_BEFORE}'")
     + "SELECT ANO, count(*) AS rows FROM silver GROUP BY ANO"

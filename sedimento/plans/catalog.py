@@ -142,6 +142,17 @@ def read_published(spark: SparkSession, location: str, schema: StructType, fmt:
     return spark.read.format(fmt).schema(schema).load(location)
 
 
+def partition_sizes(stored: DataFrame, partition_by: str) -> DataFrame:
+    """``rows, files, bytes`` of each partition of a table read from its files.
+
+    Only the files' own metadata and the partition column are read, no other column.
+    """
+    files = stored.select(partition_by, "_metadata.file_path", "_metadata.file_size").groupBy(partition_by, "file_path", "file_size")
+    return files.agg(F.count(F.lit(1)).alias("n")).groupBy(partition_by).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
+    )
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write an unpartitioned Parquet snapshot at ``path``, which must not exist yet.
 

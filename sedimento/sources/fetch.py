@@ -20,6 +20,7 @@ from __future__ import annotations
 import http.client
 import os
 import socket
+import ssl
 import time
 import urllib.error
 import urllib.parse
@@ -32,6 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedimento.sources.files import land
 from sedimento.session import checkpoint_root, ship_code
 from sedimento.sources.landing import PART_SUFFIX
 
@@ -53,6 +55,11 @@ class FetchPolicy:
 
 
 def _transient(exc: BaseException) -> bool:
+    """Whether another attempt may help: not with a missing file or a bad certificate, but with a body cut short."""
+    if isinstance(exc, http.client.IncompleteRead):
+        return True
+    if isinstance(getattr(exc, "reason", exc), ssl.SSLCertVerificationError):
+        return False
     if isinstance(exc, urllib.error.HTTPError):
         return exc.code in RETRY_HTTP
     if isinstance(exc, urllib.error.URLError):
@@ -114,8 +121,7 @@ def download(url: str, target: str, policy: FetchPolicy, opener: Callable = _ope
                     size += len(chunk)
             if expected is not None and int(expected) != size:
                 raise ConnectionError(f"body cut short: {size} of {expected} bytes")
-            os.link(part, target)
-            os.unlink(part)
+            land(part, target)
             return size, attempt
         except Exception as exc:
             if attempt > policy.retries or not _transient(exc) or _never_resolves(url):
