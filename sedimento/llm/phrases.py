@@ -4,7 +4,7 @@ Only the longest windows are counted: at every word the phrase that starts there
 within one piece of text, padded at its end.  Spark's ROLLUP over the four word columns then
 sums them to the counts of all shorter phrases, so that no phrase is emitted for itself.
 
-Most windows are rare, and a phrase can't be frequent if a part of it isn't.  So pairs and then
+Most windows are rare, and a phrase can't be frequent if a part of it isn't.  So words, then pairs and
 triples are counted first, by 32 bits of hash, and windows end where a rare one would begin.  The
 frequent ones are kept in a bitmap of a fixed size.  One that only shares its bit with a frequent one costs
 a longer window, and never a wrong count.
@@ -28,7 +28,7 @@ LONGEST = 4
 LEAST = 30  # occurrences of a phrase
 SHOWN = 2000  # phrases of a language
 CONTAINED = 80  # percent of a phrase's occurrences within a longer one that make it a part of that
-FILTER_BITS = 27  # the bitmap of frequent pairs and triples has 2 ** 27 bits (16 MB)
+FILTER_BITS = 27  # the bitmap of frequent words, pairs and triples has 2 ** 27 bits (16 MB)
 _PAGE_BITS = 15  # of a bitmap that one row holds
 _HELD = 1 << 21  # phrases that a task counts before it hands them on
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -55,14 +55,14 @@ def _keys(words: Words, langs: pa.Array, size: int) -> np.ndarray:
 
 
 def _open(words: Words, next_too: np.ndarray, langs: pa.Array, frequent: np.ndarray | None, size: int) -> list[np.ndarray]:
-    """For 2 to ``size`` words, at which words a phrase of so many starts whose parts are all frequent."""
-    found = [next_too]
-    for k in range(2, size):
+    """For 1 to ``size`` words, at which words a phrase of so many starts whose parts are all frequent."""
+    found = [np.ones(len(next_too), bool)]
+    for k in range(1, size):
         key, whole = _keys(words, langs, k) & np.uint64((1 << FILTER_BITS) - 1), np.zeros(len(next_too), bool)
         whole[: len(key)] = (frequent[key >> np.uint64(3)] >> (key & np.uint64(7)).astype(np.uint8)) & 1 == 1
         whole &= found[-1]
         found[-1] = whole
-        found.append(np.append(whole[:-1] & whole[1:], np.zeros(min(1, len(whole)), bool)))
+        found.append(next_too & np.append(whole[1:], np.zeros(min(1, len(whole)), bool)) & whole)
     return found
 
 
@@ -108,8 +108,7 @@ def _windows(part: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
     lang = part.column("lang").dictionary_encode()
     columns = np.zeros((LONGEST + 1, len(word)), np.uint64)
     columns[0] = lang.indices.to_numpy()[words.row]
-    columns[1] = word + 1
-    for k, starts in enumerate(_open(words, next_too, part.column("lang"), frequent, LONGEST), 1):
+    for k, starts in enumerate(_open(words, next_too, part.column("lang"), frequent, LONGEST)):
         at = np.flatnonzero(starts)
         columns[k + 1, at] = word[at + k] + 1
     key = mixed(mixed(columns[0] << np.uint64(40) | columns[1]) ^ columns[2])
@@ -126,7 +125,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     ``docs`` has ``lang`` (not null) and ``text``.  The row of size 0 has the number of all words.
     """
     frequent = None
-    for size in range(2, LONGEST):
+    for size in range(1, LONGEST):
         frequent = frequent_phrases(docs, least, size, frequent)
     bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
