@@ -7,6 +7,7 @@ the catalog tables it writes are external tables located there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,24 +54,36 @@ def with_own_history() -> TableSpec:
 
 
 def build_and_publish(
-    spark: SparkSession, rows: DataFrame, headers: DataFrame, warehouse: str, lineage: bool = False, spec: TableSpec = SPEC
+    spark: SparkSession,
+    rows: DataFrame,
+    headers: DataFrame,
+    warehouse: str,
+    lineage: bool = False,
+    spec: TableSpec = SPEC,
+    expected: Sequence[str] = (),
 ) -> Published:
     """Check inputs, then build and publish silver with its DQ rows under ``warehouse``.
 
-    Every workbook that contributes rows must have its header row decoded.
+    Every ``expected`` workbook must have rows, and every workbook with rows must have its header row decoded.
     """
-    check_inputs(rows.select("workbook").distinct(), headers.select("workbook").distinct())
+    workbooks = rows.select("workbook").distinct()
+    if expected:
+        check_inputs(spark.createDataFrame([(name,) for name in expected], "workbook string"), workbooks)
+    check_inputs(workbooks, headers.select("workbook").distinct())
     build = plan_silver(rows, headers, spec, lineage=lineage)
     published = publish(spark, build, warehouse)
     published.columns = build.table().columns
     return published
 
 
-def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish silver from all workbook rows and return the stored table."""
+def bronze_to_silver(spark: SparkSession, tables_dir: str, expected: Sequence[str] = ()) -> DataFrame:
+    """Publish silver from all workbook rows and return the stored table.
+
+    Fails before anything is published if one of the ``expected`` workbooks has no rows.
+    """
     rows, headers = _inputs(spark, tables_dir)
     warehouse = run_folder(spark, "bronze_to_silver")
-    published = build_and_publish(spark, rows, headers, warehouse)
+    published = build_and_publish(spark, rows, headers, warehouse, expected=expected)
     return read_silver(spark, published, SPEC, published.columns)
 
 
@@ -125,16 +138,16 @@ def publish_silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
-def _stored_year_counts(spark: SparkSession, published: Published) -> DataFrame:
-    stored = catalog.read_published(spark, published.version, published.schema)
-    return stored.groupBy("ANO").agg(F.count(F.lit(1)).alias("rows"))
+def _stored_year_counts(spark: SparkSession) -> DataFrame:
+    stored = spark.table(catalog.quote(SPEC.table_name))
+    return stored.groupBy(SPEC.partition_by).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def published_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish, then count the stored table's rows per year partition (null year included)."""
     rows, headers = _inputs(spark, tables_dir)
-    published = build_and_publish(spark, rows, headers, run_folder(spark, "published_year_counts"))
-    return _stored_year_counts(spark, published)
+    build_and_publish(spark, rows, headers, run_folder(spark, "published_year_counts"))
+    return _stored_year_counts(spark)
 
 
 def silver_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +164,7 @@ def silver_overwrite_shrink(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_and_publish(spark, rows, headers, warehouse)
     fewer = F.col("workbook") < F.lit(SHRINK_BEFORE)
     build_and_publish(spark, rows.where(fewer), headers.where(fewer), warehouse)
-    stored = spark.table(catalog.quote(SPEC.table_name))
-    return stored.groupBy("ANO").agg(F.count(F.lit(1)).alias("rows"))
+    return _stored_year_counts(spark)
 
 
 def silver_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:

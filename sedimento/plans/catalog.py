@@ -4,22 +4,31 @@ Tables are external: each has an explicit location, so a new session sees
 earlier data.  A published table is written in full to a new version folder
 and only then pointed to by the catalog, so a failed or interrupted write
 leaves the previous version in place and never mixes rows of two runs.
-Version folders are named by run and kept; removing old versions is left to
-a retention step of the operator's choice.
+A merge writes only the partitions it touches, and the catalog points each
+other partition at the folder that holds it already.
+Version folders are kept; removing those that no partition points at is left
+to a retention step of the operator's choice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from sedimento.operators.quality import DQ_COLUMNS, DQ_SCHEMA
 
+# Where a table is stored: its version folder, or its partition folders if they lie in several versions.
+Location = str | list[str]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -37,7 +46,7 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
+def ensure_dq_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the DQ history table ``table`` at ``location``, if there is no such table yet.
 
     An existing table is used where it is, whether managed or external, so the
@@ -46,7 +55,7 @@ def ensure_dq_table(spark: SparkSession, table: str, location: str, fmt: str = "
     if "." in table:
         ensure_namespace(spark, table.split(".", 1)[0])
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(table)} ({DQ_SCHEMA}) USING {fmt} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {quote(table)} ({DQ_SCHEMA}) USING parquet LOCATION '{location}'"
     )
     spark.catalog.refreshTable(table)
 
@@ -87,8 +96,6 @@ def publish_table(
     table: str,
     table_root: str,
     partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-    run_id: str | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> str:
     """Write ``df`` to a new version folder under ``table_root`` and point ``table`` at it.
@@ -98,14 +105,20 @@ def publish_table(
     several files.  Returns the version folder.
     """
     spark = df.sparkSession
-    version = f"{table_root.rstrip('/')}/v-{run_id or uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", max_records_per_file)
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
+    version = write_version(df, table_root, partition_by, max_records_per_file)
+    register_table(spark, table, version, df.schema, partition_by)
+    return version
+
+
+def write_version(
+    df: DataFrame, table_root: str, partition_by: Sequence[str] = (), max_records_per_file: int = 5_000_000
+) -> str:
+    """Write ``df`` to a new version folder under ``table_root`` and return that folder."""
+    version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    register_table(spark, table, version, df.schema, partition_by, fmt)
+    writer.parquet(version)
     return version
 
 
@@ -115,10 +128,12 @@ def register_table(
     location: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
+    elsewhere: Sequence[str] = (),
 ) -> None:
     """(Re)point ``table`` at ``location`` with the given schema.
 
+    ``elsewhere`` holds folders of further partitions that lie outside ``location``; such a table has one partition column.
+
     A managed table of that name is renamed, not dropped, since dropping it would
     delete its data.  Between dropping the old catalog entry and creating the new one
     the name is briefly absent; the data of both versions stays in place.
@@ -132,14 +147,43 @@ def register_table(
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(f'{table}_before_{uuid.uuid4().hex[:8]}')}")
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{parts} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
+    if elsewhere:
+        added = " ".join(f"PARTITION ({_partition_value(f, schema)}) LOCATION '{f}'" for f in elsewhere)
+        spark.sql(f"ALTER TABLE {quote(table)} ADD {added}")
+
+
+def _partition_value(folder: str, schema: StructType) -> str:
+    """``column = literal`` of a partition folder named ``column=value``."""
+    column, value = (unquote(part) for part in partition_name(folder).split("=", 1))
+    if value == NULL_PARTITION:
+        return f"`{column}` = NULL"
+    if isinstance(schema[column].dataType, NumericType):
+        return f"`{column}` = {value}"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"`{column}` = '{escaped}'"
+
+
+def partition_name(folder: str) -> str:
+    return folder.rsplit("/", 1)[1]
+
+
+def partition_folders(stored: DataFrame) -> list[str]:
+    """Folders of the partitions of a stored table with one partition column, from the listing of its files."""
+    return sorted({unquote(f.rsplit("/", 1)[0]) for f in stored.inputFiles() if "=" in f.rsplit("/", 2)[1]})
 
 
-def read_published(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a published version back with its declared schema (partition columns typed)."""
-    return spark.read.format(fmt).schema(schema).load(location)
+def read_published(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
+    """Read a published table back with its declared schema (partition columns typed)."""
+    if isinstance(location, str):
+        return spark.read.schema(schema).parquet(location)
+    versions = defaultdict(list)
+    for folder in location:
+        versions[folder.rsplit("/", 1)[0]].append(folder)
+    parts = [spark.read.schema(schema).option("basePath", v).parquet(*folders) for v, folders in versions.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def partition_sizes(stored: DataFrame, partition_by: str) -> DataFrame:

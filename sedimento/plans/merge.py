@@ -6,11 +6,11 @@ input order.  A merge keeps, per key, whichever of the stored row and the new
 rows comes first, and inserts new keys: the result equals a full rebuild over
 all rows seen.
 
-Only the year partitions that the new rows touch are merged (read, combined
-with the new rows and deduplicated); the other years' rows are carried over
-as they are.  Both go to a new version folder, which is then swapped into
-the catalog, so files of earlier versions are never changed or removed and a
-failed merge leaves the previous version in place.
+Only the partitions (years) that the new rows touch are read, combined with the
+new rows and written, to a new version folder.  The catalog then points these
+partitions there and all others at the folders they have, so a merge costs what
+its years hold, not what the table holds.  Files of earlier versions are never
+changed or removed, and a failed merge leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.operators.dedup import first_per_key
-from sedimento.operators.quality import dq_rows_from_counts
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN, Published, plan_silver
 from sedimento.spec import TableSpec
@@ -41,40 +40,37 @@ def merge_silver(
     table_root: str,
     at: dt.datetime | None = None,
 ) -> Published:
-    """Upsert ``new_rows`` into the published lineage table; returns the new version.
+    """Upsert ``new_rows`` into the published lineage table; returns the table as it is then.
 
-    The new version is written under ``table_root``.
+    The touched partitions are written under ``table_root``.  The key columns include the partition column, so a
+    new row can only replace one of its own partition.
     """
+    part = spec.partition_by
     build = plan_silver(new_rows, new_headers, spec, at=at, lineage=True)
-    # The new rows' DQ counts are observed while the new version is written.
-    incoming = build.table(observed=True)
-    stored = catalog.read_published(spark, published.version, published.schema)
+    # The new rows are built once: stored by partition, they also tell which partitions they touch.
+    built = build.table(observed=True)
+    incoming = catalog.read_published(spark, catalog.write_version(built, f"{table_root}/incoming", [part]), built.schema)
+    touched = {catalog.partition_name(f) for f in catalog.partition_folders(incoming)}
+    folders = catalog.partition_folders(catalog.read_published(spark, published.version, published.schema))
+    replaced = [f for f in folders if catalog.partition_name(f) in touched]
+    untouched = [f for f in folders if catalog.partition_name(f) not in touched]
 
     # Union schema: stored columns first, then any new ones, partition column last.
-    part = spec.partition_by
     cols = [(f.name, f.dataType.simpleString()) for f in published.schema.fields if f.name != part]
-    cols += [(f.name, f.dataType.simpleString()) for f in incoming.schema.fields
+    cols += [(f.name, f.dataType.simpleString()) for f in built.schema.fields
              if f.name not in dict(cols) and f.name != part]
     cols.append((part, "bigint"))
 
-    years = incoming.select(part).distinct()
-    touched = stored.join(years, stored[part].eqNullSafe(years[part]), "left_semi")
-    # Incoming rows first: the write then runs in their session, where the observation listens.
-    candidates = _aligned(incoming, cols).unionByName(_aligned(touched, cols))
+    stored = catalog.read_published(spark, replaced, published.schema)
+    candidates = _aligned(incoming, cols).unionByName(_aligned(stored, cols))
     order = ["_source_file", LINEAGE_COLUMN]
     payload = [c for c, _ in cols if c not in spec.keys and c not in order]
     merged = _aligned(first_per_key(candidates, spec.keys, order, payload), cols)
-    untouched = _aligned(stored.join(years, stored[part].eqNullSafe(years[part]), "left_anti"), cols)
-    version = catalog.publish_table(merged.unionByName(untouched), spec.table_name, table_root, [part])
+    version = catalog.write_version(merged, table_root, [part])
+    catalog.register_table(spark, spec.table_name, version, merged.schema, [part], untouched)
+    written = catalog.partition_folders(catalog.read_published(spark, version, merged.schema))
+    location = sorted(written + untouched, key=catalog.partition_name)
     # Row count of the merged table, from Parquet footers.
-    total = spark.read.schema(merged.schema).parquet(version).count()
-    if merged.sparkSession is incoming.sparkSession:
-        m = build.observation.get
-        counts = spark.createDataFrame(
-            [(int(m["rows"]), int(m["distinct_keys"]), int(m["null_cells"]))],
-            "rows bigint, distinct_keys bigint, null_cells bigint",
-        )
-    else:
-        counts = build.dq_counts()
-    dq = dq_rows_from_counts(counts, spec.table_name, build.at, records_checked=total)
-    return Published(version, merged.schema, dq)
+    total = catalog.read_published(spark, location, merged.schema).count()
+    dq = build.observed_dq_report(spark, records_checked=total)
+    return Published(location, merged.schema, dq)

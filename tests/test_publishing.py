@@ -269,3 +269,78 @@ def test_stream_batch_waits_for_the_headers_of_its_workbooks(spark, scratch):
     state = silver_stream.stream_state(f"{scratch}/ckpt")
     stored = catalog.read_published(spark, state["version"], StructType.fromJson(json.loads(state["schema"])))
     assert [r["TX_OBSERVACAO"] for r in stored.collect()] == ["kept"]
+
+
+def test_merge_writes_only_the_years_it_touches(spark, scratch):
+    from sedimento.plans.merge import merge_silver
+
+    columns = ("workbook string, row_num bigint, ANO string, CO_MUNICIPIO string, NO_TP_REDE string, "
+               "PC_ALUNO_ALFABETIZADO string")
+    names = ["ANO", "CO_MUNICIPIO", "NO_TP_REDE", "PC_ALUNO_ALFABETIZADO"]
+    table = catalog.quote(LITERACY.table_name)
+
+    def sheet(workbook, *rows, extra=()):
+        heads = [(workbook, i + 1, n) for i, n in enumerate([*names, *extra])]
+        return (spark.createDataFrame([(workbook, i + 3, *r) for i, r in enumerate(rows)],
+                                      columns + "".join(f", {c} string" for c in extra)),
+                spark.createDataFrame(heads, "workbook string, col_num bigint, header string"))
+
+    def merge(published, rows, heads):
+        return merge_silver(spark, published, rows, heads, LITERACY, f"{scratch}/silver/indicador_municipio")
+
+    def files():
+        spark.catalog.refreshTable(LITERACY.table_name)
+        found = {}
+        for f in spark.table(table).inputFiles():
+            found.setdefault(f.split("/")[-2], set()).add((f, os.stat(f.removeprefix("file://")).st_mtime_ns))
+        return found
+
+    def values():
+        return {(r["ANO"], r["CO_MUNICIPIO"]): r["PC_ALUNO_ALFABETIZADO"] for r in spark.table(table).collect()}
+
+    first = sheet("b.xlsx", ("2023", "1", "Total", "10"), ("2024", "1", "Total", "20"), (None, "1", "Total", "30"))
+    published = publish(spark, plan_silver(*first, LITERACY, lineage=True), scratch)
+    before = files()
+    # An earlier workbook wins its key in 2024 and brings a new year; the other years keep their files.
+    late = sheet("a.xlsx", ("2024", "1", "Total", "21"), ("2025", "1", "Total", "40"))
+    merged = merge(published, *late)
+    after = files()
+    null_year = f"ANO={catalog.NULL_PARTITION}"
+    assert set(after) == {"ANO=2023", "ANO=2024", "ANO=2025", null_year}
+    assert after["ANO=2023"] == before["ANO=2023"] and after[null_year] == before[null_year]
+    assert not after["ANO=2024"] & before["ANO=2024"]
+    assert values() == {(2023, "1"): 10, (2024, "1"): 21, (2025, "1"): 40, (None, "1"): 30}
+    assert {r["records_checked"] for r in merged.dq.collect()} == {4}
+
+    # A second merge starts from folders of two versions, touches the null year and adds a column.
+    again = merge(merged, *sheet("c.xlsx", (None, "2", "Total", "50", "seen"), extra=("NOTE",)))
+    assert files()["ANO=2024"] == after["ANO=2024"] and files()["ANO=2023"] == before["ANO=2023"]
+    stored = catalog.read_published(spark, again.version, again.schema)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, spark.table(table).select(stored.columns).collect()))
+    assert stored.count() == 5 and [r["NOTE"] for r in stored.where("NOTE IS NOT NULL").collect()] == ["seen"]
+
+    # Merging the same rows again, or none, changes nothing.
+    kept = values()
+    same = merge(again, *late)
+    merge(same, late[0].where("false"), late[1])
+    assert values() == kept and spark.table(table).count() == 5
+
+
+def test_a_replayed_run_keeps_its_dq_rows_after_a_later_run(spark, scratch):
+    rows, heads = golden(spark)
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    publish(spark, plan_silver(rows, heads, LITERACY, at=at + dt.timedelta(days=1)), scratch)
+    for _ in range(2):
+        publish(spark, plan_silver(rows, heads, LITERACY, at=at), scratch, replay_safe=True)
+    history = spark.table(catalog.quote(LITERACY.dq_table))
+    assert history.count() == 4 and history.where(F.col("run_at") == F.lit(at)).count() == 2
+
+
+def test_expected_workbooks_must_have_rows(spark, sf001):
+    from sedimento.jobs import publishing
+    from sedimento.plans.silver import MissingInputsError
+
+    present = spark.read.parquet(f"{sf001}/result_rows.parquet").first()["workbook"]
+    with pytest.raises(MissingInputsError, match="absent.xlsx"):
+        publishing.bronze_to_silver(spark, sf001, expected=[present, "absent.xlsx"])
+    assert publishing.bronze_to_silver(spark, sf001, expected=[present]).count() > 0
