@@ -44,10 +44,12 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         out += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     out += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    taken = [(s, e) for s, _, e, _ in out]
+    taken, i, reach = sorted((s, e) for s, _, e, _ in out), 0, 0
     for m in _TOKEN.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():  # reach: where the spans that start before this end
+            i, reach = i + 1, max(reach, taken[i][1])
         mixed = all(re.search(c, m[0]) for c in ("[a-z]", "[A-Z]", "[0-9]")) and len(set(m[0])) >= 12
-        if mixed and not any(s < m.end() and m.start() < e for s, e in taken):
+        if mixed and reach <= m.start():
             out.append((m.start(), LOOSE, m.end(), m[0]))
     return out
 
