@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier one has but for one character."""
+    """Documents without lines that an earlier one has but for one character, as far as lines remain."""
     return keep_first_lines(docs)
 
 

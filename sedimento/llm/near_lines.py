@@ -213,7 +213,12 @@ def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines; all other columns stay, whatever their names, and ``n_chars`` follows the text."""
+    """``docs`` without repeated lines; all other columns stay, whatever their names, and ``n_chars`` follows the text.
+
+    A document of repeated lines alone is left out, since nothing of it remains.  One that had no words before stays.
+    """
     plain, names = plain_names(docs)
-    out = own_names(without_repeated_lines(plain, names["doc_id"], names["text"]), names)
+    found = without_repeated_lines(plain, names["doc_id"], names["text"])
+    found = found.where((F.col("n_removed_lines") == 0) | F.col(names["text"]).rlike(r"[^\x20\x09-\x0D]"))
+    out = own_names(found, names)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
