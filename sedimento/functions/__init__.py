@@ -2,7 +2,7 @@
 
 from sedimento.functions.numeric import NUMBER_PATTERN, is_number_text, parse_bigint, parse_double, to_bigint, to_double
 from sedimento.functions.paths import archive_folder, base_name, is_archive, strip_last_suffix, suffix_lower
-from sedimento.functions.text import WHITESPACE, clean_code, utrim
+from sedimento.functions.text import WHITESPACE, clean_code, packed_texts, unpacked_texts, utrim
 
 __all__ = [
     "NUMBER_PATTERN",
@@ -12,11 +12,13 @@ __all__ = [
     "clean_code",
     "is_archive",
     "is_number_text",
+    "packed_texts",
     "parse_bigint",
     "parse_double",
     "strip_last_suffix",
     "suffix_lower",
     "to_bigint",
     "to_double",
+    "unpacked_texts",
     "utrim",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sedimento.functions import to_bigint
 from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, WITH_SILVER_ROWS, as_bigint, as_double, code, is_number, trim
 from sedimento.operators import clean, dedup, profile, quality, summary
-from sedimento.sources.tables import read_table
+from sedimento.sources.tables import read_rows, read_table
 from sedimento.spec import LITERACY
 
 SPEC = LITERACY
@@ -19,7 +19,7 @@ EDITION_PATTERN = r"indicadores_municipais_([0-9]{4})"
 
 
 def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "result_rows")
+    return read_rows(spark, tables_dir, "result_rows")
 
 
 def keyed_rows(spark: SparkSession, tables_dir: str, null_text: str | None = None) -> DataFrame:
