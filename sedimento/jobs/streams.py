@@ -19,15 +19,16 @@ SPEC = LITERACY
 
 
 def table_stream(
-    spark: SparkSession, tables_dir: str, name: str, schema: StructType, batch_files: int = 100
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType, batch_files: int | None = 100
 ) -> DataFrame:
     """A stored table, one file or a folder of files, read as a file stream.
 
-    Each batch merges into the whole result so far, so ``batch_files``, the
-    most files in a batch, trades delay against repeated merges.
+    ``batch_files`` is the most files in a batch; with None all files that wait make one batch.
     """
     path = table_path(tables_dir, name)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+    stream = spark.readStream.schema(schema)
+    if batch_files is not None:
+        stream = stream.option("maxFilesPerTrigger", batch_files)
     if any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles()):
         # A stream reads folders, so a table of one file is picked by its name.
         return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -35,9 +36,13 @@ def table_stream(
 
 
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``result_rows`` into silver until all landed rows are in; return the stored keys."""
+    """Stream ``result_rows`` into silver until all landed rows are in; return the stored keys.
+
+    A batch rewrites the years that it touches, so a backlog cut into many batches would rewrite
+    the growing table once for each.  All files that wait are therefore merged at once.
+    """
     schema = read_table(spark, tables_dir, "result_rows").schema
-    source = table_stream(spark, tables_dir, "result_rows", schema)
+    source = table_stream(spark, tables_dir, "result_rows", schema, batch_files=None)
     root = run_folder(spark, "silver_stream_ingest")
     q = silver_stream.start_silver_stream(
         spark, source, lambda: read_table(spark, tables_dir, "sheet_headers"), SPEC, f"{root}/warehouse", f"{root}/checkpoint"

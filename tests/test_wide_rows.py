@@ -42,3 +42,29 @@ def test_rows_are_read_in_small_splits(spark, scratch):
     assert sorted(r.n for r in small.collect()) == list(range(64))
     assert small.rdd.getNumPartitions() >= 16 > usual.rdd.getNumPartitions()
     assert small.sparkSession is spark
+
+
+def test_a_backlog_is_merged_into_silver_in_one_batch(spark, scratch):
+    from sedimento.jobs import streams
+
+    names = ["ANO", "CO_MUNICIPIO", "NO_TP_REDE"]
+    for table in ("result_rows", "sheet_headers"):
+        os.makedirs(f"{scratch}/{table}.parquet")
+    pq.write_table(pa.table({"workbook": ["w"] * 3, "col_num": [1, 2, 3], "header": names}), f"{scratch}/sheet_headers.parquet/0.parquet")
+    for i in range(101):
+        row = {"workbook": ["w"], "row_num": [i + 3], "ANO": ["2023"], "CO_MUNICIPIO": [str(i % 100)], "NO_TP_REDE": ["M"]}
+        pq.write_table(pa.table(row), f"{scratch}/result_rows.parquet/{i:03d}.parquet")
+    batches = []
+    handler = streams.silver_stream._batch_handler
+
+    def counted(*args):
+        handle = handler(*args)
+        return lambda batch, batch_id: (batches.append(batch_id), handle(batch, batch_id))
+
+    streams.silver_stream._batch_handler = counted
+    try:
+        stored = streams.silver_stream_ingest(spark, scratch)
+    finally:
+        streams.silver_stream._batch_handler = handler
+    assert stored.count() == 100
+    assert batches == [0]
