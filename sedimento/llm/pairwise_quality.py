@@ -4,6 +4,9 @@ A labelled good document is preferred to a labelled bad one.  The chance of a pr
 is the logistic function of the difference of two scores, so the model is fitted by logistic loss on
 differences of text features.  A quantile of the fitted scores, at the share of
 bad documents, becomes the threshold.
+
+Every labelled document counts.  Their features and the pairs stay on the executors; each step of the
+fit brings one small sum of each task to the driver.
 """
 
 from __future__ import annotations
@@ -13,16 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, slices
+from sedimento.llm.common import map_arrow, slices, stored
 from sedimento.llm.quality_rules import count_batch
 from sedimento.llm.words import text_bytes
+from sedimento.operators.joins import broadcast_if_small
 from sedimento.sources.tables import read_table
 
-MOST_LABELLED = 20_000  # labelled documents that a model is fitted on
-PAIRS = 200_000
+PAIRS = 200_000  # the least number of pairs: few documents meet several others each
+MOST_BROADCAST = 5_000_000  # labels that every executor gets whole, about 100 MB; more are joined by a shuffle
 THRESHOLD = 0.3  # the score at the threshold
 FEATURES = (
     "log_words", "word_length", "symbols", "shouts", "repeats", "duplicate_lines", "upper", "digits",
@@ -71,35 +75,62 @@ class Model:
         return 1 / (1 + np.exp(-odds))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-4, steps: int = 25) -> Model:
-    """Fit by Newton's method on random pairs of a good and a bad document.
+def numbered(rows: DataFrame, buckets: int = 256) -> DataFrame:
+    """``rows`` (``quality, features``) with a gapless ``place`` from 0 within each quality, in an order by hash."""
+    hashed = rows.withColumn("_hash", F.xxhash64("features")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    sizes = hashed.groupBy("quality", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("quality").orderBy("_bucket")) - F.col("_n")
+    within = F.row_number().over(Window.partitionBy("quality", "_bucket").orderBy("_hash", "features")) - 1
+    placed = hashed.withColumn("_within", within).join(F.broadcast(sizes.withColumn("_before", before)), ["quality", "_bucket"])
+    return placed.select("quality", "features", (F.col("_before") + F.col("_within")).alias("place"))
+
+
+def preferences(rows: DataFrame, good: int, bad: int, pairs: int = PAIRS) -> DataFrame:
+    """Feature differences of at least ``pairs`` pairs of a good and a bad document, in which every document occurs.
 
-    Without both kinds, every document scores alike.
+    Each document of the more frequent kind meets the same number of the others, who take turns.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return Model(np.zeros(rows.shape[1]), -1.0 if len(better) else 1.0)
-    draw = np.random.default_rng(7)
-    difference = rows[draw.choice(better, pairs)] - rows[draw.choice(worse, pairs)]
-    weights = np.zeros(rows.shape[1])
+    many, few = (1, 0) if good >= bad else (0, 1)
+    times = -(-pairs // max(good, bad))
+    placed = stored(numbered(rows), "labelled-places")
+    turn = F.explode(F.transform(F.sequence(F.col("place") * times, F.col("place") * times + times - 1), lambda n: n % min(good, bad)))
+    left = placed.where(F.col("quality") == many).select(F.col("features").alias("a"), turn.alias("place"))
+    right = placed.where(F.col("quality") == few).select(F.col("features").alias("b"), "place")
+    better, worse = ("a", "b") if many else ("b", "a")
+    return left.join(right, "place").select(F.zip_with(better, worse, lambda x, y: x - y).alias("difference"))
+
+
+def fit(differences: DataFrame, ridge: float = 1e-4, steps: int = 25) -> np.ndarray:
+    """Weights by Newton's method on the stored ``preferences``."""
+    size = len(FEATURES)
+    weights = np.zeros(size)
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ (chance - 1) / pairs + ridge * weights
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference / pairs + ridge * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, slope)
-    scores = np.sort(rows @ weights)
-    at = len(worse)
-    return Model(weights, float(scores[at - 1] + scores[min(at, len(scores) - 1)]) / 2)
+
+        def task(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                rows = batch.column(0).flatten().to_numpy().reshape(-1, size)
+                chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+                curve = (rows * (chance * (1 - chance))[:, None]).T @ rows
+                total += np.concatenate([[len(rows)], rows.T @ (chance - 1), curve.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+        total = np.sum([r.sums for r in map_arrow(differences, task, "sums array<double>").collect()], axis=0)
+        slope = total[1 : 1 + size] / total[0] + ridge * weights
+        change = np.linalg.solve(total[1 + size :].reshape(size, size) / total[0] + ridge * np.eye(size), slope)
+        weights = weights - change
+        if np.abs(change).max() < 1e-6:
+            break
+    return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
-    """Fit on the documents that ``labels`` (``doc_id, quality``) marks 1 or 0, ``most`` of them at most.
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on all documents that ``labels`` (``doc_id, quality``) marks 1 or 0.
 
-    Which ones is decided by a hash of the id.  Labels and ids that are null are not used.
+    Labels and ids that are null are not used.  If only one kind is labelled, every document scores alike.
     """
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(labels, MOST_BROADCAST), "doc_id").select("quality", "text")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +138,15 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
                 found = pa.array(features(part.column("text")).tolist(), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column("quality").cast(pa.int32()), found], ["quality", "features"])
 
-    rows = map_arrow(texts, task, "quality int, features array<double>").toPandas()
-    if rows.empty:
-        return fit(np.zeros((0, len(FEATURES))), np.zeros(0, bool))
-    return fit(np.stack(rows["features"]), rows["quality"].to_numpy() == 1)
+    rows = stored(map_arrow(texts, task, "quality int, features array<double>"), "labelled-features")
+    counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good or not bad:
+        return Model(np.zeros(len(FEATURES)), -1.0 if good else 1.0)
+    weights = fit(stored(preferences(rows, good, bad), "preferences"))
+    score = sum(F.col("features")[i] * float(w) for i, w in enumerate(weights))
+    ranks = [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)]  # the last score below the threshold, the first above
+    return Model(weights, sum(rows.agg(F.percentile_approx(score, ranks, 1_000_000)).first()[0]) / 2)
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
