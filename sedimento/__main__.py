@@ -27,8 +27,8 @@ def jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in HELPERS:
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "tables_dir"] and len(params) == 2:
+                params = list(inspect.signature(fn).parameters.values())
+                if [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(p.default is not p.empty for p in params[2:]):
                     out[name] = fn
     return out
 
