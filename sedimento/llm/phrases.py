@@ -4,10 +4,13 @@ Only the longest windows are counted: at every word the phrase that starts there
 within one piece of text, padded at its end.  Spark's ROLLUP over the four word columns then
 sums them to the counts of all shorter phrases, so that no phrase is emitted for itself.
 
-Most windows are rare, and a phrase can't be frequent if a part of it isn't.  So words, then pairs and
-triples are counted first, by 32 bits of hash, and windows end where a rare one would begin.  The
-frequent ones are kept in a bitmap of a fixed size.  One that only shares its bit with a frequent one costs
+Most windows are rare, and a phrase can't be frequent if a part of it isn't.  So words, then pairs,
+triples and phrases of four words are counted first, by 32 bits of hash, and windows end where a rare one would
+begin.  The frequent ones are kept in a bitmap of a fixed size.  One that only shares its bit with a frequent one costs
 a longer window, and never a wrong count.
+
+These first counts have about a row for every word of the texts, which would fill the shuffle.  So the sorted hashes travel
+packed, about two bytes each, by the page of the bitmap that they belong to.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +32,9 @@ LONGEST = 4
 LEAST = 30  # occurrences of a phrase
 SHOWN = 2000  # phrases of a language
 CONTAINED = 80  # percent of a phrase's occurrences within a longer one that make it a part of that
-FILTER_BITS = 27  # the bitmap of frequent words, pairs and triples has 2 ** 27 bits (16 MB)
+FILTER_BITS = 27  # the bitmap of frequent phrases has 2 ** 27 bits (16 MB), one for the first bits of each hash
 _PAGE_BITS = 15  # of a bitmap that one row holds
+_SPARE = 32 - FILTER_BITS  # bits of a hash that the bitmap leaves out
 _HELD = 1 << 21  # phrases that a task counts before it hands them on
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -58,14 +63,42 @@ def _open(words: Words, next_too: np.ndarray, langs: pa.Array, frequent: np.ndar
     """For 1 to ``size`` words, at which words a phrase of so many starts whose parts are all frequent."""
     found = [np.ones(len(next_too), bool)]
     for k in range(1, size):
-        key, whole = _keys(words, langs, k) & np.uint64((1 << FILTER_BITS) - 1), np.zeros(len(next_too), bool)
-        whole[: len(key)] = (frequent[key >> np.uint64(3)] >> (key & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        bit, whole = _keys(words, langs, k) >> np.uint64(_SPARE), np.zeros(len(next_too), bool)
+        whole[: len(bit)] = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
         whole &= found[-1]
         found[-1] = whole
         found.append(next_too & np.append(whole[1:], np.zeros(min(1, len(whole)), bool)) & whole)
     return found
 
 
+def _packed(keys: np.ndarray) -> pa.RecordBatch:
+    """How often each hash occurs, in one row for each page of the bitmap.
+
+    Of the 20 bits of a hash within its page, the first four, sorted, and the counts shrink to almost nothing when compressed.
+    """
+    key, n = np.unique(keys, return_counts=True)
+    page = (key >> np.uint64(_PAGE_BITS + _SPARE)).astype(np.int32)
+    pages, first = np.unique(page, return_index=True)
+    ends = np.append(first, len(key))
+
+    def cells(values: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((ends * values.itemsize).astype(np.int64))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pages), [None, offsets, pa.py_buffer(values)]).cast(pa.binary())
+
+    high = (key >> np.uint64(16) & np.uint64((1 << (_PAGE_BITS + _SPARE - 16)) - 1)).astype(np.uint8)
+    columns = [pa.array(pages), cells(high), cells(key.astype(np.uint16)), cells(n.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays(columns, ["page", "high", "low", "n"])
+
+
+def _frequent_bits(page: pa.Table, least: int) -> pa.Table:
+    """The bits of one page of the bitmap, from all its packed hashes."""
+    high, low, n = (np.frombuffer(b"".join(page.column(c).to_pylist()), t) for c, t in (("high", np.uint8), ("low", np.uint16), ("n", np.uint32)))
+    key, place = np.unique(high.astype(np.int64) << 16 | low, return_inverse=True)
+    bits = np.zeros(1 << _PAGE_BITS, bool)
+    bits[key[np.bincount(place, n) >= least] >> _SPARE] = True
+    return pa.table({"page": page.column("page")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
 def frequent_phrases(docs: DataFrame, least: int, size: int, shorter: np.ndarray | None = None) -> np.ndarray:
     """A bitmap with the bits of all phrases of ``size`` words that ``docs`` (``lang, text``) has ``least`` times.
 
@@ -74,10 +107,6 @@ def frequent_phrases(docs: DataFrame, least: int, size: int, shorter: np.ndarray
     sc = docs.sparkSession.sparkContext
     known = sc.broadcast(shorter) if shorter is not None else None
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [np.zeros(0, np.uint64)], 0
         for batch in batches:
@@ -88,15 +117,14 @@ def frequent_phrases(docs: DataFrame, least: int, size: int, shorter: np.ndarray
                 held.append(keys[starts[: len(keys)]])
                 waiting += len(held[-1])
                 if waiting > _HELD:
-                    yield counted(held)
+                    yield _packed(np.concatenate(held))
                     held, waiting = [np.zeros(0, np.uint64)], 0
-        yield counted(held)
+        yield _packed(np.concatenate(held))
 
-    keys = map_arrow(docs, task, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    pages = keys.select(F.shiftright(bit, _PAGE_BITS).alias("page"), bit.bitwiseAND((1 << _PAGE_BITS) - 1).alias("bit"))
+    packed = map_arrow(docs, task, "page int, high binary, low binary, n binary")
     out = np.zeros((1 << (FILTER_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
-    for row in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # 2 ** FILTER_BITS bits at most
+    pages = packed.groupBy("page").applyInArrow(lambda page: _frequent_bits(page, least), "page int, bits binary")
+    for row in pages.collect():  # 2 ** FILTER_BITS bits at most
         out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel() if shorter is None else out.ravel() | shorter
 
@@ -108,15 +136,17 @@ def _windows(part: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
     lang = part.column("lang").dictionary_encode()
     columns = np.zeros((LONGEST + 1, len(word)), np.uint64)
     columns[0] = lang.indices.to_numpy()[words.row]
-    for k, starts in enumerate(_open(words, next_too, part.column("lang"), frequent, LONGEST)):
+    for k, starts in enumerate(_open(words, next_too, part.column("lang"), frequent, LONGEST + 1)[:LONGEST]):
         at = np.flatnonzero(starts)
         columns[k + 1, at] = word[at + k] + 1
     key = mixed(mixed(columns[0] << np.uint64(40) | columns[1]) ^ columns[2])
     _, at, n = np.unique(mixed(key ^ (columns[3] << np.uint64(32) | columns[4])), return_index=True, return_counts=True)
-    names = pa.concat_arrays([pa.array([""]), strings(words.data, words.start[first], words.end[first])])
+    names = pa.concat_arrays([pa.array([None], pa.string()), strings(words.data, words.start[first], words.end[first])])
     columns = columns[:, at].astype(np.int64)
-    found = [lang.dictionary.take(pa.array(columns[0])), *(names.take(pa.array(c)) for c in columns[1:])]
-    return pa.RecordBatch.from_arrays([*found, pa.array(n.astype(np.int64))], ["lang", *_WORDS, "n"])
+    head, *rest = (names.take(pa.array(c)) for c in columns[1:])
+    phrase = pc.binary_join_element_wise(head.fill_null(""), *rest, " ", null_handling="skip")
+    found = [lang.dictionary.take(pa.array(columns[0])), phrase, pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(found, ["lang", "phrase", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -125,7 +155,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     ``docs`` has ``lang`` (not null) and ``text``.  The row of size 0 has the number of all words.
     """
     frequent = None
-    for size in range(1, LONGEST):
+    for size in range(1, LONGEST + 1):
         frequent = frequent_phrases(docs, least, size, frequent)
     bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -134,8 +164,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
             for part in slices(batch, "text"):
                 yield _windows(part, bits.value)
 
-    counted = map_arrow(docs, task, f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n bigint")
-    counted = counted.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    # Shuffled as one text, a window takes less room than in a column for each word.
+    counted = map_arrow(docs, task, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counted = counted.select("lang", F.split("phrase", " ").alias("words"), "n")
+    counted = counted.select("lang", *[F.coalesce(F.get("words", F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(_WORDS)], "n")
     summed = counted.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     size = LONGEST - F.expr("bit_count(left_out)")
     last = F.get(F.array(F.lit("-"), *_WORDS), F.col("size"))  # empty where the window was shorter

@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
-from sedimento.llm.phrases import collocations
+import numpy as np
+import pyarrow as pa
+
+from sedimento.llm.phrases import _frequent_bits, _packed, _windows, collocations, frequent_phrases
 
 
 def by_hand(rows, least, most):
@@ -54,3 +57,29 @@ def test_phrases(spark):
         want = by_hand(rows, least, most)
         assert len(want) > 20 and got == want
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_first_counts_travel_packed():
+    draw = np.random.default_rng(3)
+    often = draw.integers(0, 1 << 32, 500, np.uint64)
+    parts = [np.concatenate([often, draw.integers(0, 1 << 32, 400_000, np.uint64)]) for _ in range(3)]
+    packed = [_packed(keys) for keys in parts]
+    assert sum(batch.column(c).nbytes for batch in packed for c in ("high", "low")) < 4 * sum(map(len, parts))
+    rows = pa.Table.from_batches(packed)
+    found = set()
+    for page in set(rows.column("page").to_pylist()):
+        bits = _frequent_bits(rows.filter(pa.compute.equal(rows.column("page"), page)), 3).column("bits")[0].as_py()
+        found |= {page << 15 | int(b) for b in np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))}
+    key, n = np.unique(np.concatenate(parts), return_counts=True)
+    assert found == {int(k) >> 5 for k in key[n >= 3]}
+
+
+def test_windows_end_before_a_rare_phrase_of_four_words(spark):
+    texts = [f"{a} b c {d}" for a in "xy" for d in "vw"] * 2 + ["x b c v"] * 3
+    frequent = None
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    for size in range(1, 5):
+        frequent = frequent_phrases(docs, 4, size, frequent)
+    part = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    whole = [w for w in _windows(part, frequent).to_pylist() if w["phrase"].count(" ") == 3]
+    assert whole == [{"lang": "en", "phrase": "x b c v", "n": 5}]
