@@ -68,3 +68,10 @@ def test_a_backlog_is_merged_into_silver_in_one_batch(spark, scratch):
         streams.silver_stream._batch_handler = handler
     assert stored.count() == 100
     assert batches == [0]
+
+
+def test_first_rows_need_no_sort_for_a_write_by_year(spark):
+    rows = spark.createDataFrame([("w", i, str(i % 3), str(i), "M", "x") for i in range(9)], "workbook string, row_num int, ANO string, CO_MUNICIPIO string, NO_TP_REDE string, c string")
+    firsts = first_rows(rows, LITERACY, ["ANO", "CO_MUNICIPIO", "NO_TP_REDE", "c"])
+    sorts = [df._jdf.queryExecution().executedPlan().toString().count("Sort [") for df in (firsts, firsts.sortWithinPartitions("ANO"))]
+    assert sorts[0] == sorts[1]
