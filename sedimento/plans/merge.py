@@ -19,10 +19,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sedimento.operators.dedup import first_per_key
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN, Published, plan_silver
+from sedimento.sources.tables import in_small_splits
 from sedimento.spec import TableSpec
 
 
@@ -31,6 +33,10 @@ def _aligned(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(c) if c in have else F.lit(None).cast(t).alias(c) for c, t in columns])
 
 
+def _in_small_splits(spark: SparkSession, location: catalog.Location, schema: StructType) -> DataFrame:
+    return in_small_splits(spark, lambda session: catalog.read_published(session, location, schema))
+
+
 def merge_silver(
     spark: SparkSession,
     published: Published,
@@ -49,7 +55,7 @@ def merge_silver(
     build = plan_silver(new_rows, new_headers, spec, at=at, lineage=True)
     # The new rows are built once: stored by partition, they also tell which partitions they touch.
     built = build.table(observed=True)
-    incoming = catalog.read_published(spark, catalog.write_version(built, f"{table_root}/incoming", [part]), built.schema)
+    incoming = _in_small_splits(spark, catalog.write_version(built, f"{table_root}/incoming", [part]), built.schema)
     touched = {catalog.partition_name(f) for f in catalog.partition_folders(incoming)}
     folders = catalog.partition_folders(catalog.read_published(spark, published.version, published.schema))
     replaced = [f for f in folders if catalog.partition_name(f) in touched]
@@ -61,7 +67,7 @@ def merge_silver(
              if f.name not in dict(cols) and f.name != part]
     cols.append((part, "bigint"))
 
-    stored = catalog.read_published(spark, replaced, published.schema)
+    stored = _in_small_splits(spark, replaced, published.schema)
     candidates = _aligned(incoming, cols).unionByName(_aligned(stored, cols))
     order = ["_source_file", LINEAGE_COLUMN]
     payload = [c for c, _ in cols if c not in spec.keys and c not in order]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from sedimento.functions import packed_texts, unpacked_texts
 from sedimento.operators.dedup import first_rows
+from sedimento.plans import merge
 from sedimento.sources.tables import read_rows, read_table
 from sedimento.spec import LITERACY
 
@@ -75,3 +76,14 @@ def test_first_rows_need_no_sort_for_a_write_by_year(spark):
     firsts = first_rows(rows, LITERACY, ["ANO", "CO_MUNICIPIO", "NO_TP_REDE", "c"])
     sorts = [df._jdf.queryExecution().executedPlan().toString().count("Sort [") for df in (firsts, firsts.sortWithinPartitions("ANO"))]
     assert sorts[0] == sorts[1]
+
+
+def test_merges_read_stored_years_in_small_splits(spark, scratch):
+    for i in range(64):
+        os.makedirs(f"{scratch}/v-1/ANO={i}")
+        pq.write_table(pa.table({"n": [i]}), f"{scratch}/v-1/ANO={i}/0.parquet")
+    folders = [f"{scratch}/v-1/ANO={i}" for i in range(64)]
+    stored = merge._in_small_splits(spark, folders, spark.read.parquet(f"{scratch}/v-1").schema)
+    assert sorted(r.ANO for r in stored.collect()) == list(range(64))
+    assert stored.rdd.getNumPartitions() >= 16
+    assert len(merge.catalog.partition_folders(stored)) == 64
