@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN
-from sedimento.session import run_folder
+from sedimento.session import run_folder, small_splits_session
 from sedimento.sources.tables import read_table, table_path
 from sedimento.spec import LITERACY
 from sedimento.streaming import archive_stream, silver_stream
@@ -39,10 +39,11 @@ def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``result_rows`` into silver until all landed rows are in; return the stored keys.
 
     A batch rewrites the years that it touches, so a backlog cut into many batches would rewrite
-    the growing table once for each.  All files that wait are therefore merged at once.
+    the growing table once for each.  All files that wait are therefore merged at once, in small splits, since
+    the tasks that read the rows sort them.
     """
     schema = read_table(spark, tables_dir, "result_rows").schema
-    source = table_stream(spark, tables_dir, "result_rows", schema, batch_files=None)
+    source = table_stream(small_splits_session(spark), tables_dir, "result_rows", schema, batch_files=None)
     root = run_folder(spark, "silver_stream_ingest")
     q = silver_stream.start_silver_stream(
         spark, source, lambda: read_table(spark, tables_dir, "sheet_headers"), SPEC, f"{root}/warehouse", f"{root}/checkpoint"

@@ -55,12 +55,18 @@ def test_a_backlog_is_merged_into_silver_in_one_batch(spark, scratch):
     for i in range(101):
         row = {"workbook": ["w"], "row_num": [i + 3], "ANO": ["2023"], "CO_MUNICIPIO": [str(i % 100)], "NO_TP_REDE": ["M"]}
         pq.write_table(pa.table(row), f"{scratch}/result_rows.parquet/{i:03d}.parquet")
-    batches = []
+    batches, splits = [], set()
     handler = streams.silver_stream._batch_handler
 
     def counted(*args):
         handle = handler(*args)
-        return lambda batch, batch_id: (batches.append(batch_id), handle(batch, batch_id))
+
+        def seen(batch, batch_id):
+            batches.append(batch_id)
+            splits.add(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+            handle(batch, batch_id)
+
+        return seen
 
     streams.silver_stream._batch_handler = counted
     try:
@@ -69,6 +75,7 @@ def test_a_backlog_is_merged_into_silver_in_one_batch(spark, scratch):
         streams.silver_stream._batch_handler = handler
     assert stored.count() == 100
     assert batches == [0]
+    assert splits == {str(16 << 20)}
 
 
 def test_first_rows_need_no_sort_for_a_write_by_year(spark):
