@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sedimento.functions import to_bigint
 from sedimento.jobs.sqlparts import KEYED, MEASURES, WITH_SILVER, WITH_SILVER_ROWS, as_bigint, as_double, code, is_number, trim
 from sedimento.operators import clean, dedup, profile, quality, summary
+from sedimento.plans import catalog
+from sedimento.session import run_folder, shuffle_tasks_for
 from sedimento.sources.tables import read_rows, read_table
 from sedimento.spec import LITERACY
 
@@ -40,6 +42,17 @@ def silver_rows(spark: SparkSession, tables_dir: str, payload: list[str]) -> Dat
     return dedup.first_rows(rows, SPEC, cells).select(*KEYS, *ORDER, *[c for c in payload if c not in KEYS])
 
 
+def stored_result(spark: SparkSession, tables_dir: str, result: DataFrame, job: str) -> DataFrame:
+    """``result``, a summary of ``silver_rows``, computed now and stored in the job's run folder.
+
+    The number of tasks that sort whole rows follows the table only while the job controls the session's settings.
+    """
+    path = f"{run_folder(spark, job)}/result.parquet"
+    with shuffle_tasks_for(result_rows(spark, tables_dir)):
+        catalog.write_snapshot(result, path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = result_rows(spark, tables_dir).select(*ORDER, *SPEC.integer_columns)
     return clean.coerce_integer(rows, SPEC.integer_columns)
@@ -168,8 +181,8 @@ def measure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 silver rows in key order, nulls first."""
     first = silver_rows(spark, tables_dir, ["PC_ALUNO_ALFABETIZADO"])
-    top = summary.preview(first, KEYS, 20)
-    return top.select(*KEYS, F.col("workbook").alias("_source_file"), "PC_ALUNO_ALFABETIZADO")
+    top = summary.preview(first, KEYS, 20).select(*KEYS, F.col("workbook").alias("_source_file"), "PC_ALUNO_ALFABETIZADO")
+    return summary.preview(stored_result(spark, tables_dir, top, "silver_preview"), KEYS, 20)
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sedimento.jobs import publishing
+from sedimento.jobs import publishing, results
 from sedimento.plans import catalog
 from sedimento.session import shuffle_tasks_for
 from sedimento.sources.tables import read_rows
@@ -61,3 +61,9 @@ def test_snapshot(spark, tables, written):
     found = publishing.publish_silver_snapshot(spark, tables)
     assert {tuple(r) for r in found.collect()} == {("indicador_municipio", FILES // 2), ("dq_results", 2)}
     assert written[0] >= 24
+
+
+def test_preview(spark, tables, written):
+    found = results.silver_preview(spark, tables).collect()
+    assert [r.CO_MUNICIPIO for r in found] == sorted(str(i) for i in range(FILES // 2))[:20]
+    assert written == [written[0]] and written[0] >= 24
