@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedimento.functions import to_double
-from sedimento.jobs.results import silver_rows
+from sedimento.jobs.results import silver_rows, stored_result
 from sedimento.jobs.sqlparts import WITH_SILVER_ROWS, as_double
 from sedimento.operators.reporting import attained_targets, weighted_by_level
 from sedimento.sources.tables import read_table
@@ -27,7 +27,7 @@ def literacy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = silver.join(F.broadcast(states), F.col("CO_UF") == F.col("uf_id"), "left")  # 27 states
     levels = {"uf": F.col("uf_id"), "regiao": F.col("region_id"), "pais": F.lit(0).cast("bigint")}
     found = weighted_by_level(placed, ["ANO", "NO_TP_REDE"], levels, F.col("PC_ALUNO_ALFABETIZADO"), to_double("QT_ALUNOS_AVALIADOS"))
-    return found.withColumnsRenamed({"weight": "pupils", "mean": "literate_pct"})
+    return stored_result(spark, tables_dir, found.withColumnsRenamed({"weight": "pupils", "mean": "literate_pct"}), "literacy_by_region")
 
 
 # SQL stating what each job returns (DuckDB, with the input tables as views); tests compare the job with it.

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sedimento.jobs import publishing, results
+from sedimento.jobs import publishing, reports, results
 from sedimento.plans import catalog
 from sedimento.session import shuffle_tasks_for
 from sedimento.sources.tables import read_rows
@@ -67,3 +67,9 @@ def test_preview(spark, tables, written):
     found = results.silver_preview(spark, tables).collect()
     assert [r.CO_MUNICIPIO for r in found] == sorted(str(i) for i in range(FILES // 2))[:20]
     assert written == [written[0]] and written[0] >= 24
+
+
+def test_literacy_by_region(spark, tables, written):
+    found = reports.literacy_by_region(spark, tables).collect()
+    assert {(r.level, r.area_id, r.rows, r.pupils, r.literate_pct) for r in found} == {(*a, FILES // 2, 5.0 * FILES, 50.0) for a in (("uf", 11), ("regiao", 1), ("pais", 0))}
+    assert written == [written[0]] and written[0] >= 24
