@@ -17,7 +17,8 @@ TARGETS = {year: f"META_FINAL_{year}" for year in range(2024, 2031)}
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each municipality's result per year and network against the target last published for that year."""
     silver = silver_rows(spark, tables_dir, ["PC_ALUNO_ALFABETIZADO", *TARGETS.values()])
-    return attained_targets(silver, "ANO", ["CO_MUNICIPIO", "NO_TP_REDE"], "PC_ALUNO_ALFABETIZADO", TARGETS)
+    attained = attained_targets(silver, "ANO", ["CO_MUNICIPIO", "NO_TP_REDE"], "PC_ALUNO_ALFABETIZADO", TARGETS)
+    return stored_result(spark, tables_dir, attained, "target_attainment")
 
 
 def literacy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

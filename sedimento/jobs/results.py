@@ -175,7 +175,8 @@ def silver_rows_per_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.measure_completeness(silver_rows(spark, tables_dir, list(SPEC.measures)), SPEC.measures)
+    counts = summary.measure_completeness(silver_rows(spark, tables_dir, list(SPEC.measures)), SPEC.measures)
+    return stored_result(spark, tables_dir, counts, "measure_completeness")
 
 
 def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

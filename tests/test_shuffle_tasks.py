@@ -73,3 +73,15 @@ def test_literacy_by_region(spark, tables, written):
     found = reports.literacy_by_region(spark, tables).collect()
     assert {(r.level, r.area_id, r.rows, r.pupils, r.literate_pct) for r in found} == {(*a, FILES // 2, 5.0 * FILES, 50.0) for a in (("uf", 11), ("regiao", 1), ("pais", 0))}
     assert written == [written[0]] and written[0] >= 24
+
+
+def test_target_attainment(spark, tables, written):
+    found = reports.target_attainment(spark, tables).collect()
+    assert len(found) == FILES // 2 and {(r.ANO, r.result, r.target, r.met) for r in found} == {(2024, 50.0, 50.0, True)}
+    assert written == [written[0]] and written[0] >= 24
+
+
+def test_measure_completeness(spark, tables, written):
+    found = results.measure_completeness(spark, tables).collect()
+    assert {tuple(r) for r in found} == {(m, FILES // 2, 0) for m in LITERACY.measures}
+    assert written == [written[0]] and written[0] >= 24
