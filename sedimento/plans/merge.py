@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from sedimento.operators.dedup import first_per_key
 from sedimento.plans import catalog
 from sedimento.plans.silver import LINEAGE_COLUMN, Published, plan_silver
+from sedimento.session import shuffle_tasks_for
 from sedimento.sources.tables import in_small_splits
 from sedimento.spec import TableSpec
 
@@ -55,7 +56,9 @@ def merge_silver(
     build = plan_silver(new_rows, new_headers, spec, at=at, lineage=True)
     # The new rows are built once: stored by partition, they also tell which partitions they touch.
     built = build.table(observed=True)
-    incoming = _in_small_splits(spark, catalog.write_version(built, f"{table_root}/incoming", [part]), built.schema)
+    with shuffle_tasks_for(new_rows):
+        stored_rows = catalog.write_version(built, f"{table_root}/incoming", [part])
+    incoming = _in_small_splits(spark, stored_rows, built.schema)
     touched = {catalog.partition_name(f) for f in catalog.partition_folders(incoming)}
     folders = catalog.partition_folders(catalog.read_published(spark, published.version, published.schema))
     replaced = [f for f in folders if catalog.partition_name(f) in touched]
@@ -72,7 +75,8 @@ def merge_silver(
     order = ["_source_file", LINEAGE_COLUMN]
     payload = [c for c, _ in cols if c not in spec.keys and c not in order]
     merged = _aligned(first_per_key(candidates, spec.keys, order, payload), cols)
-    version = catalog.write_version(merged, table_root, [part])
+    with shuffle_tasks_for(candidates):
+        version = catalog.write_version(merged, table_root, [part])
     catalog.register_table(spark, spec.table_name, version, merged.schema, [part], untouched)
     written = catalog.partition_folders(catalog.read_published(spark, version, merged.schema))
     location = sorted(written + untouched, key=catalog.partition_name)

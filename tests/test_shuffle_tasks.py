@@ -85,3 +85,9 @@ def test_measure_completeness(spark, tables, written):
     found = results.measure_completeness(spark, tables).collect()
     assert {tuple(r) for r in found} == {(m, FILES // 2, 0) for m in LITERACY.measures}
     assert written == [written[0]] and written[0] >= 24
+
+
+def test_history_append(spark, tables, written):
+    found = publishing.dq_history_append(spark, tables).collect()
+    assert {(r.rule, r.records_checked, r.failures) for r in found} == {("completude_chaves", FILES // 2, 0), ("unicidade_chave", FILES // 2, FILES // 2)}
+    assert written == [written[0]] and written[0] >= 24
