@@ -91,3 +91,9 @@ def test_history_append(spark, tables, written):
     found = publishing.dq_history_append(spark, tables).collect()
     assert {(r.rule, r.records_checked, r.failures) for r in found} == {("completude_chaves", FILES // 2, 0), ("unicidade_chave", FILES // 2, FILES // 2)}
     assert written == [written[0]] and written[0] >= 24
+
+
+def test_discarded_duplicates(spark, tables, written):
+    found = publishing.discarded_duplicates(spark, tables).collect()
+    assert sorted((r.row_num, r.kept_row_num) for r in found) == [(i + 4, i + 3) for i in range(0, FILES, 2)]
+    assert written == [written[0]] and written[0] >= 24
