@@ -32,7 +32,7 @@ from sedimento.operators.clean import run_instant
 from sedimento.plans import catalog
 from sedimento.plans.merge import merge_silver
 from sedimento.plans.silver import Published, check_inputs, plan_silver, publish
-from sedimento.session import local_path
+from sedimento.session import local_path, shuffle_tasks_for
 from sedimento.spec import TableSpec
 
 
@@ -98,7 +98,8 @@ def _batch_handler(
         batch_headers = headers.join(workbooks, "workbook", "left_semi")
         if "version" not in s:
             build = plan_silver(batch, batch_headers, spec, at=at, lineage=True)
-            published = publish(spark, build, warehouse, replay_safe=True)
+            with shuffle_tasks_for(batch):
+                published = publish(spark, build, warehouse, replay_safe=True)
         else:
             current = Published(s["version"], StructType.fromJson(json.loads(s["schema"])), None)
             table_root = f"{warehouse.rstrip('/')}/{spec.table_name.replace('.', '/')}"

@@ -97,3 +97,9 @@ def test_discarded_duplicates(spark, tables, written):
     found = publishing.discarded_duplicates(spark, tables).collect()
     assert sorted((r.row_num, r.kept_row_num) for r in found) == [(i + 4, i + 3) for i in range(0, FILES, 2)]
     assert written == [written[0]] and written[0] >= 24
+
+
+def test_dq_report(spark, tables, written):
+    found = publishing.silver_dq_report(spark, tables).collect()
+    assert {(r.rule, r.status) for r in found} == {("completude_chaves", "PASS"), ("unicidade_chave", "FAIL")}
+    assert written == [written[0]] and written[0] >= 24
