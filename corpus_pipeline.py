@@ -39,8 +39,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their place in training sequences."""
-    return pack_documents(docs)
+    """Token pieces with their place in training sequences, made with little memory as earlier stages still hold some."""
+    return pack_documents(docs, frugal=True)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sedimento.llm.common import map_arrow, slices, stored
+from sedimento.llm.common import map_arrow, release_memory, slices, stored
 from sedimento.llm.tokens import encoder, vocabulary
 from sedimento.sources.tables import read_table
 
@@ -97,15 +97,19 @@ def best_fit(histogram: np.ndarray) -> list[Pattern]:
     return [pattern for patterns in open_ for pattern in patterns]
 
 
-def pieces(docs: DataFrame, content: str, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def pieces(
+    docs: DataFrame, content: str, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, frugal: bool = False
+) -> DataFrame:
     """Token pieces of each row: ``doc_id, piece, start, length, ids_crc32``.
 
     A document is its token ids and a closing id 0.  One longer than ``length`` is cut, its first piece being the short one.
+    ``frugal`` tasks take less memory and leave none of it in use, but need more time.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(content)
+        tokens = encoder(content, frugal)
+        release_memory()  # reading a vocabulary takes more than keeping it
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 row, rest = [], []
@@ -157,14 +161,14 @@ def packed(cut: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, frugal: bool = False) -> DataFrame:
     """Token pieces of all rows of ``docs``, each with its sequence and its offset there.
 
     ``tokenizer`` is the path of a ``tokenizers`` file (default: see ``tokens.vocabulary``).
     Null and empty texts are their closing token.  Rows without an id and repeated rows are packed
-    like others.  Only ``doc_id`` and ``text`` are read.
+    like others.  Only ``doc_id`` and ``text`` are read.  For ``frugal`` see ``pieces``.
     """
-    return packed(stored(pieces(docs, vocabulary(tokenizer), length=length), "pieces"), length)
+    return packed(stored(pieces(docs, vocabulary(tokenizer), length=length, frugal=frugal), "pieces"), length)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

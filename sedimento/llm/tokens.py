@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(rf"[ \n]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _MOST_KEPT = 400_000  # units in each of two generations, about 160 MB together
+_FEW_KEPT = 50_000
 _LONGEST_KEPT = 64  # characters of a unit that is kept
 
 
@@ -32,7 +33,8 @@ class Encoder:
     which units move back as they are seen again.
     """
 
-    def __init__(self, content: str) -> None:
+    def __init__(self, content: str, most_kept: int | None = None) -> None:
+        self._most_kept = most_kept or _MOST_KEPT
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task on each core
         self._tokenizer = Tokenizer.from_str(content)
         self._special = {t.content: _bytes([i]) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
@@ -59,7 +61,7 @@ class Encoder:
             found[unit] = _bytes(encoded.ids)
         out = b"".join([known.get(u) or found[u] for u in units])
         known.update((u, ids) for u, ids in found.items() if len(u) <= _LONGEST_KEPT)
-        if len(known) > _MOST_KEPT:
+        if len(known) > self._most_kept:
             self._known, self._old = {}, known
         return out
 
@@ -68,8 +70,14 @@ def _bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes() if len(ids) > 8 else b"".join([i.to_bytes(4, "little") for i in ids])
 
 
-def encoder(content: str) -> Encoder:
-    """An encoder that lives as long as the Python process, so that later tasks find the units of earlier ones."""
+def encoder(content: str, frugal: bool = False) -> Encoder:
+    """An encoder that lives as long as the Python process, so that later tasks find the units of earlier ones.
+
+    A ``frugal`` one keeps few units and belongs to the caller alone.  Executors may have more Python processes than
+    cores, left by steps that ran two at a time, and tasks reach all of them in turn.
+    """
+    if frugal:
+        return Encoder(content, _FEW_KEPT)
     kept = sys.modules.setdefault("sedimento_encoders", ModuleType("sedimento_encoders")).__dict__
     if content not in kept:
         kept[content] = Encoder(content)

@@ -28,6 +28,16 @@ def test_ids_equal_those_of_the_whole_text(plain, monkeypatch):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_frugal_encoders_keep_little_and_do_not_last(plain, monkeypatch):
+    monkeypatch.setattr(tokens, "_FEW_KEPT", 20)
+    draw, content = random.Random(3), tokens.vocabulary()
+    own = tokens.encoder(content, frugal=True)
+    assert own is not tokens.encoder(content, frugal=True) and tokens.encoder(content) is tokens.encoder(content)
+    for text in [f"{made_up(draw)} {i}" for i in range(500)]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(own._known) <= 20
+
+
 def test_pieces_hold_all_ids_and_fill_sequences(spark, plain):
     draw = random.Random(4)
     rows = [(i, made_up(draw) if i % 9 else None) for i in range(200)] + [(7, "again"), (None, "no id")]
